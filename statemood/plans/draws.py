@@ -153,3 +153,75 @@ def format_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.select(*FIT, round_half_away(F.col("_m"), 1).alias("mean_1dp"),
                     signif(F.col("_m"), 3).alias("mean_3sig"),
                     percent_label(1 - F.col("_gt"), F.col("_gt"), 0.0).alias("p_gt_zero_label"))
+
+
+# Reference SQL (DuckDB) for the queries above whose result SQL can state.
+
+_DRAWS = "(SELECT DISTINCT fit_id, param, chain, iter, value FROM mcmc_draws)"
+
+CHAIN_TRACE_SQL = f"""
+WITH d AS (SELECT * FROM {_DRAWS} WHERE param = 'mu'),
+len AS (SELECT fit_id, chain, count(*) AS l FROM d GROUP BY fit_id, chain),
+off AS (SELECT fit_id, chain,
+               coalesce(sum(l) OVER (PARTITION BY fit_id ORDER BY chain
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS o
+        FROM len)
+SELECT d.fit_id, d.chain, d.iter,
+       CAST(off.o + row_number() OVER (PARTITION BY d.fit_id, d.chain ORDER BY d.iter) AS BIGINT) AS pos,
+       d.value
+FROM d JOIN off USING (fit_id, chain)
+"""
+
+HDI_SQL = f"""
+WITH s AS (
+  SELECT fit_id, param, value AS x,
+         row_number() OVER (PARTITION BY fit_id, param ORDER BY value) AS i,
+         count(*) OVER (PARTITION BY fit_id, param) AS n
+  FROM {_DRAWS}),
+k AS (SELECT DISTINCT fit_id, param, n, CAST(ceil(0.95 * n) AS BIGINT) AS k FROM s),
+c AS (
+  SELECT a.fit_id, a.param, a.i, a.x AS lo, b.x AS hi
+  FROM s a JOIN k USING (fit_id, param)
+  JOIN s b ON b.fit_id = a.fit_id AND b.param = a.param AND b.i = a.i + k.k
+  WHERE a.i <= k.n - k.k),
+best AS (SELECT fit_id, param, arg_min(lo, (hi - lo, i)) AS hdi_low, arg_min(hi, (hi - lo, i)) AS hdi_high
+         FROM c GROUP BY fit_id, param)
+SELECT k.fit_id, k.param, k.n, 0.95::DOUBLE AS mass, best.hdi_low, best.hdi_high
+FROM k LEFT JOIN best USING (fit_id, param)
+"""
+
+COMPARISON_SHARE_SQL = f"""
+SELECT fit_id, param, count(*) AS n, 0.0::DOUBLE AS comp_val,
+       count(*) FILTER (WHERE value > 0) / count(*) AS p_gt,
+       1 - count(*) FILTER (WHERE value > 0) / count(*) AS p_le
+FROM {_DRAWS} GROUP BY fit_id, param
+"""
+
+ROPE_SHARES_SQL = f"""
+SELECT fit_id, param, count(*) AS n,
+       count(*) FILTER (WHERE value <= -0.01) / count(*) AS p_below,
+       count(*) FILTER (WHERE value > -0.01 AND value < 0.01) / count(*) AS p_inside,
+       count(*) FILTER (WHERE value >= 0.01) / count(*) AS p_above
+FROM {_DRAWS} GROUP BY fit_id, param
+"""
+
+AUTOCORRELATION_SQL = f"""
+WITH d AS (
+  SELECT fit_id, param, chain, value,
+         row_number() OVER (PARTITION BY fit_id, param, chain ORDER BY iter) AS t,
+         avg(value) OVER (PARTITION BY fit_id, param, chain) AS m,
+         count(*) OVER (PARTITION BY fit_id, param, chain) AS n
+  FROM {_DRAWS}),
+lags AS (
+  SELECT DISTINCT fit_id, param, chain, n, unnest(range(0, CAST(least(n - 1, floor(10 * log10(n))) AS BIGINT) + 1)) AS lag
+  FROM d),
+den AS (SELECT fit_id, param, chain, sum((value - m) * (value - m)) AS s0 FROM d GROUP BY ALL),
+num AS (
+  SELECT l.fit_id, l.param, l.chain, l.lag, sum((a.value - a.m) * (b.value - b.m)) AS s
+  FROM lags l JOIN d a USING (fit_id, param, chain)
+  JOIN d b ON b.fit_id = a.fit_id AND b.param = a.param AND b.chain = a.chain AND b.t = a.t + l.lag
+  GROUP BY ALL)
+SELECT num.fit_id, num.param, num.chain, CAST(num.lag AS INTEGER) AS lag,
+       CASE WHEN den.s0 > 0 THEN num.s / den.s0 END AS acf
+FROM num JOIN den USING (fit_id, param, chain)
+"""

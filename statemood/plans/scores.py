@@ -308,3 +308,137 @@ def posterior_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bayes.normal_grid(_scores(spark, tables_dir), KEY, VALUE)
 
 
+
+
+# Reference SQL (DuckDB) for the queries above whose result SQL can state.
+
+HAPPIEST_STATES_SQL = """
+WITH g AS (
+  SELECT state, avg(score) AS avg_score, count(*) AS n, count(score) AS n_scored
+  FROM state_scores GROUP BY state)
+SELECT state, avg_score, n, n_scored,
+       CAST(row_number() OVER (ORDER BY avg_score DESC NULLS LAST, state) AS INTEGER) AS rank
+FROM g
+"""
+
+DISTINCT_STATES_SQL = "SELECT DISTINCT state FROM state_scores"
+
+GROUP_COUNTS_SQL = """
+SELECT state, count(*) AS n,
+       CAST(row_number() OVER (ORDER BY count(*), state) AS INTEGER) AS "order"
+FROM state_scores GROUP BY state
+"""
+
+GROUPS_WITH_NULLS_SQL = """
+SELECT state, count(*) FILTER (WHERE score IS NULL) AS n_null, count(*) AS n
+FROM state_scores GROUP BY state HAVING count(*) FILTER (WHERE score IS NULL) > 0
+"""
+
+GROUP_MOMENTS_SQL = """
+SELECT state, count(score) AS n, avg(score) AS mean,
+       CASE WHEN count(score) >= 2 THEN stddev_samp(score) END AS sd
+FROM state_scores GROUP BY state
+"""
+
+ENCODE_LEVELS_SQL = """
+SELECT state, CAST(row_number() OVER (ORDER BY state) AS INTEGER) AS level
+FROM (SELECT DISTINCT state FROM state_scores)
+"""
+
+# The rows of the two most frequent states (ties by name), matched after folding.
+TOP_TWO_STATES_ROWS_SQL = """
+WITH top AS (
+  SELECT upper(trim(state)) AS k FROM state_scores GROUP BY state
+  ORDER BY count(*) DESC, state LIMIT 2)
+SELECT state, score FROM state_scores WHERE upper(trim(state)) IN (SELECT k FROM top)
+"""
+
+ATTACH_CODES_SQL = """
+WITH codes AS (
+  SELECT upper(trim(name_1)) AS k,
+         list_filter(list_transform(string_split(varname_1, '|'), lambda x: trim(x)),
+                     lambda x: regexp_full_match(x, '[A-Z]{2}'))[1] AS code
+  FROM admin_areas)
+SELECT s.state, lower(s.state) AS region, c.code
+FROM (SELECT DISTINCT state FROM state_scores) s LEFT JOIN codes c ON upper(trim(s.state)) = c.k
+"""
+
+POSITIVE_SHARE_SQL = """
+SELECT state, count(score) AS n,
+       CASE WHEN count(score) > 0 THEN count(*) FILTER (WHERE score > 0) / count(score) END AS share_gt,
+       CASE WHEN count(score) > 0 THEN 1 - count(*) FILTER (WHERE score > 0) / count(score) END AS share_le
+FROM state_scores GROUP BY state
+"""
+
+ROPE_SHARES_BY_STATE_SQL = """
+SELECT state, count(*) AS n,
+       count(*) FILTER (WHERE score <= -0.05) / count(*) AS p_below,
+       count(*) FILTER (WHERE score > -0.05 AND score < 0.05) / count(*) AS p_inside,
+       count(*) FILTER (WHERE score >= 0.05) / count(*) AS p_above
+FROM state_scores WHERE score IS NOT NULL GROUP BY state
+"""
+
+# Plain sort and self-join: the first i minimising x[i+k] - x[i].
+HDI_BY_STATE_SQL = """
+WITH s AS (
+  SELECT state, score AS x, row_number() OVER (PARTITION BY state ORDER BY score) AS i,
+         count(*) OVER (PARTITION BY state) AS n
+  FROM state_scores WHERE score IS NOT NULL),
+k AS (SELECT DISTINCT state, n, CAST(ceil(0.95 * n) AS BIGINT) AS k FROM s),
+c AS (
+  SELECT a.state, a.i, a.x AS lo, b.x AS hi
+  FROM s a JOIN k USING (state) JOIN s b ON b.state = a.state AND b.i = a.i + k.k
+  WHERE a.i <= k.n - k.k),
+best AS (SELECT state, arg_min(lo, (hi - lo, i)) AS hdi_low, arg_min(hi, (hi - lo, i)) AS hdi_high
+         FROM c GROUP BY state)
+SELECT k.state, k.n, best.hdi_low, best.hdi_high FROM k LEFT JOIN best USING (state)
+"""
+
+PROFILE_SCORES_SQL = """
+SELECT 'state' AS "column", 'string' AS dtype, count(*) AS n_rows,
+       count(*) FILTER (WHERE state IS NULL) AS n_missing, count(DISTINCT state) AS n_distinct,
+       NULL::DOUBLE AS min, NULL::DOUBLE AS q1, NULL::DOUBLE AS median, NULL::DOUBLE AS q3,
+       NULL::DOUBLE AS mean, NULL::DOUBLE AS max
+FROM state_scores
+UNION ALL
+SELECT 'score', 'double', count(*), count(*) FILTER (WHERE score IS NULL), count(DISTINCT score),
+       min(score), quantile_cont(score, 0.25), quantile_cont(score, 0.5), quantile_cont(score, 0.75),
+       avg(score), max(score)
+FROM state_scores
+"""
+
+PROFILE_FACTORS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_missing,
+       min({c}) AS min, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median,
+       quantile_cont({c}, 0.75) AS q3, avg({c}) AS mean, max({c}) AS max FROM quality_factors"""
+    for c in FACTOR_COLUMNS)
+
+READ_FACTORS_SQL = "SELECT code, " + ", ".join(FACTOR_COLUMNS) + " FROM quality_factors"
+
+EXPORT_ROWS_SQL = "SELECT state, score FROM state_scores"
+
+_CORR_VARS = ["avg_score"] + FACTOR_COLUMNS
+CORRELATION_MATRIX_SQL = """
+WITH codes AS (
+  SELECT upper(trim(name_1)) AS k,
+         list_filter(list_transform(string_split(varname_1, '|'), lambda x: trim(x)),
+                     lambda x: regexp_full_match(x, '[A-Z]{2}'))[1] AS code
+  FROM admin_areas),
+m AS (SELECT state, avg(score) AS avg_score FROM state_scores GROUP BY state),
+r AS (SELECT m.avg_score, q.* FROM m JOIN codes c ON upper(trim(m.state)) = c.k
+      JOIN quality_factors q ON q.code = c.code)
+""" + " UNION ALL ".join(
+    f"""SELECT '{a}' AS var_a, '{b}' AS var_b,
+       count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n,
+       CASE WHEN var_samp({a}) FILTER (WHERE {b} IS NOT NULL) > 0
+             AND var_samp({b}) FILTER (WHERE {a} IS NOT NULL) > 0
+            THEN {'1.0' if a == b else f'corr({a}, {b})'} END AS r FROM r"""
+    for a in _CORR_VARS for b in _CORR_VARS)
+
+CHOROPLETH_CLASSES_SQL = """
+WITH v AS (SELECT lower(state) AS region, avg(score) AS value FROM state_scores GROUP BY state),
+b AS (SELECT quantile_cont(value, [1/9, 2/9, 3/9, 4/9, 5/9, 6/9, 7/9, 8/9]) AS br
+      FROM v WHERE value IS NOT NULL)
+SELECT region, value, CAST(1 + len(list_filter(br, lambda x: x <= value)) AS INTEGER) AS class
+FROM v, b WHERE value IS NOT NULL
+"""

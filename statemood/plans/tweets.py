@@ -57,6 +57,11 @@ def happiest_states_from_tweets(spark: SparkSession, tables_dir: str) -> DataFra
     return rank_desc(means, "avg_score", "state").select("state", "avg_score", "n", "rank")
 
 
+def load_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area shapes: one row per polygon part with code, rings and bounding box."""
+    return polygon_parts(read_table(spark, tables_dir, "admin_areas"))
+
+
 def filter_geotagged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts with text and a point: ``tweet_id, lat, lon, text``."""
     return filter_geotagged(read_table(spark, tables_dir, "tweets"))
@@ -135,3 +140,39 @@ def geocoder_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("state", *[F.col(c).cast("bigint") for c in
                            ("n_place", "n_shape", "n_both", "n_place_only_us")]))
 
+
+
+# Reference SQL (DuckDB) for the queries above whose result SQL can state.
+
+GEOTAGGED_POSTS_SQL = """
+SELECT tweet_id, coordinates.coordinates[2] AS lat, coordinates.coordinates[1] AS lon, text
+FROM tweets
+WHERE text IS NOT NULL AND text <> '' AND coordinates IS NOT NULL
+  AND len(coordinates.coordinates) = 2
+  AND coordinates.coordinates[1] IS NOT NULL AND coordinates.coordinates[2] IS NOT NULL
+"""
+
+# Brute force: every post against every place.
+NEAREST_PLACE_SQL = """
+WITH pts AS (
+  SELECT DISTINCT tweet_id, coordinates.coordinates[2] AS lat, coordinates.coordinates[1] AS lon
+  FROM tweets
+  WHERE coordinates IS NOT NULL AND len(coordinates.coordinates) = 2
+    AND coordinates.coordinates[1] IS NOT NULL AND coordinates.coordinates[2] IS NOT NULL
+), d AS (
+  SELECT p.tweet_id, g.place_id, g.cc, g.admin1,
+         (p.lat - g.lat) * (p.lat - g.lat) + (p.lon - g.lon) * (p.lon - g.lon) AS d2
+  FROM pts p, places g
+)
+SELECT tweet_id, arg_min(place_id, (d2, place_id)) AS place_id,
+       arg_min(cc, (d2, place_id)) AS cc, arg_min(admin1, (d2, place_id)) AS admin1,
+       sqrt(min(d2)) AS dist_deg
+FROM d GROUP BY tweet_id
+"""
+
+DEDUPE_TWEETS_SQL = """
+SELECT tweet_id, arg_min(created_at, ingested_at) AS created_at, arg_min(user_id, ingested_at) AS user_id,
+       arg_min(lang, ingested_at) AS lang, arg_min(text, ingested_at) AS text,
+       min(ingested_at) AS ingested_at, count(*) AS copies
+FROM tweets GROUP BY tweet_id
+"""
