@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Cell sizes in degrees, finest first; the last level covers every place.
-NEAREST_LEVELS = (1.0, 4.0, 16.0, 360.0)
+NEAREST_LEVELS = (0.125, 0.5, 2.0, 8.0, 360.0)
 # Largest gazetteer whose per-level candidate tables are broadcast.
 BROADCAST_PLACE_LIMIT = 2_000_000
 # Accept a candidate only when it is safely inside the 3x3 block.

@@ -51,25 +51,24 @@ def lexicon_by_word(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _tokens(normalised: Column, words: Column) -> Column:
+def _tokens(normalised: Column, is_word) -> Column:
     """Array of (token, piece ends with '!') for one normalised text."""
     return F.filter(
         F.transform(split_pieces(normalised), lambda p: F.struct(
-            F.when(F.map_contains_key(words, p), p).otherwise(strip_edges(p)).alias("t"),
+            F.when(is_word(p), p).otherwise(strip_edges(p)).alias("t"),
             p.endswith("!").alias("bang"))),
         lambda x: x["t"] != F.lit(""))
 
 
-def _score_expr(text: Column, tokens: Column, polarity: Column, intensity: Column,
+def _score_expr(text: Column, tokens: Column, polarity, intensity,
                 negations: tuple[str, ...]) -> tuple[Column, Column]:
-    """Score and match count from a token column and word->value map columns."""
-    neg = F.array(*[F.lit(w) for w in negations])
+    """Score and match count from a token column and word->value lookups."""
 
     def value(x: Column, i: Column) -> Column:
-        p = F.try_element_at(polarity, x["t"])
-        mod = F.try_element_at(intensity, F.get(tokens, i - 1)["t"])
+        p = polarity(x["t"])
+        mod = intensity(F.get(tokens, i - 1)["t"])
         neg_at = F.when(mod.isNull(), i - 1).otherwise(i - 2)
-        negated = F.coalesce(F.array_contains(neg, F.get(tokens, neg_at)["t"]), F.lit(False))
+        negated = F.coalesce(F.get(tokens, neg_at)["t"].isin(list(negations)), F.lit(False))
         base = (F.when(mod.isNull() & negated, p * NEGATION_FACTOR)
                 .when(mod.isNull(), p)
                 .when(negated, _clamp(F.try_divide(p, mod)) * NEGATION_FACTOR)
@@ -86,18 +85,28 @@ def _score_expr(text: Column, tokens: Column, polarity: Column, intensity: Colum
     return score, matched
 
 
-def _literal_maps(rows) -> tuple[Column, Column, Column]:
+def _literal_lookups(rows):
+    """Lookups word -> polarity / intensity and a word test, from collected rows.
+
+    A map literal is searched linearly, so every lookup is guarded by an
+    ``isin`` test, which the optimizer turns into a hash-set probe: the
+    linear search only runs for the few tokens that are lexicon words.
+    """
     pol = {r["word"]: r["polarity"] for r in rows if r["polarity"] is not None}
     inten = {r["word"]: r["intensity"] for r in rows if r["intensity"] is not None}
-    words = {r["word"]: True for r in rows}
+    words = sorted({r["word"] for r in rows})
 
-    def as_map(d: dict, dtype: str) -> Column:
-        keys = list(d)
+    def lookup(d: dict):
+        keys = sorted(d)
         if not keys:
-            return F.create_map().cast(f"map<string,{dtype}>")
-        return F.map_from_arrays(F.lit(keys), F.lit([d[k] for k in keys]).cast(f"array<{dtype}>"))
+            return lambda c: F.lit(None).cast("double")
+        m = F.map_from_arrays(F.lit(keys), F.lit([float(d[k]) for k in keys]).cast("array<double>"))
+        return lambda c: F.when(c.isin(keys), F.try_element_at(m, c))
+
+    def is_word(c):
+        return c.isin(words) if words else F.lit(False)
 
-    return as_map(pol, "double"), as_map(inten, "double"), as_map(words, "boolean")
+    return lookup(pol), lookup(inten), is_word
 
 
 def score_texts(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
@@ -108,11 +117,11 @@ def score_texts(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
     by_word = lexicon_by_word(lexicon.where(F.col("word").isNotNull()))
     rows = by_word.limit(literal_limit + 1).collect()
     if len(rows) <= literal_limit:
-        pol, inten, words = _literal_maps(rows)
+        pol, inten, is_word = _literal_lookups(rows)
         # The NFKC step is a pandas UDF, which may not sit inside a lambda, so the
         # normalised text and its tokens are materialised as columns first.
         staged = (df.withColumn("_norm", nfkc_lower(F.col(text_col)))
-                  .withColumn("_tok", _tokens(F.col("_norm"), words)))
+                  .withColumn("_tok", _tokens(F.col("_norm"), is_word)))
         score, matched = _score_expr(F.col(text_col), F.col("_tok"), pol, inten, negations)
         return staged.withColumns({score_col: score, matched_col: matched}).drop("_norm", "_tok")
     maps = by_word.agg(
@@ -124,8 +133,10 @@ def score_texts(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
     ).withColumn("_lexicon_key", F.lit(0))
     joined = (df.withColumn("_norm", nfkc_lower(F.col(text_col))).withColumn("_lexicon_key", F.lit(0))
               .join(F.broadcast(maps), "_lexicon_key")
-              .withColumn("_tok", _tokens(F.col("_norm"), F.col("_words"))))
-    score, matched = _score_expr(F.col(text_col), F.col("_tok"), F.col("_pol"), F.col("_int"), negations)
+              .withColumn("_tok", _tokens(F.col("_norm"), lambda c: F.map_contains_key(F.col("_words"), c))))
+    score, matched = _score_expr(F.col(text_col), F.col("_tok"),
+                                 lambda c: F.try_element_at(F.col("_pol"), c),
+                                 lambda c: F.try_element_at(F.col("_int"), c), negations)
     return (joined.withColumns({score_col: score, matched_col: matched})
             .drop("_lexicon_key", "_pol", "_int", "_words", "_norm", "_tok"))
 
