@@ -146,3 +146,44 @@ def test_ingest_partitions_every_line(spark, medium):
     assert posts.count() == kinds["post"]
     q = feed_jobs.stream_quarantine(spark, medium)
     assert q.count() == kinds["bad"]
+
+
+def test_windowed_matches_per_line_rule(spark, medium):
+    from datetime import timedelta
+
+    from statemood.streaming.feed_jobs import kept_posts
+    c = feed.classify_lines(read_table(spark, medium, "tweet_stream"))
+    posts = c.where((F.col("kind") == "post") & F.col("created_at").isNotNull()) \
+        .select("offset", "created_at").orderBy("offset").collect()
+    late, top = {}, None
+    for r in posts:
+        late[r.offset] = top is not None and r.created_at < top - timedelta(hours=6)
+        top = r.created_at if top is None else max(top, r.created_at)
+    kept = kept_posts(c, read_table(spark, medium, "places"), read_table(spark, medium, "lexicon")).collect()
+    first = {}
+    for r in sorted(kept, key=lambda r: r.offset):
+        first.setdefault(r.tweet_id, r)
+    want = {}
+    for r in first.values():
+        if late.get(r.offset):
+            continue
+        k = (r.created_at.replace(minute=0, second=0, microsecond=0), r.state)
+        want.setdefault(k, []).append(r.score)
+    got = {(r.window_start, r.state): r for r in feed_jobs.windowed_state_sentiment(spark, medium).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k].n == len(v)
+        assert got[k].avg_score == pytest.approx(sum(v) / len(v))
+
+
+def test_gelman_prefixes_match_direct_windows(spark, medium):
+    from statemood.operators import chains
+    d = chains.dedupe_draws(read_table(spark, medium, "mcmc_draws"))
+    pre = {(r.fit_id, r.param, r.end_iter): r.psrf for r in chains.gelman_rubin_prefixes(d).collect()}
+    assert pre
+    pos = chains._cut_to_shortest(d)
+    for (fit, param, end), psrf in list(pre.items())[:6]:
+        window = pos.where((F.col("fit_id") == fit) & (F.col("param") == param)
+                           & (F.col("pos") > end // 2) & (F.col("pos") <= end)).drop("_L", "n", "pos")
+        direct = chains.gelman_rubin(window).first().psrf
+        assert psrf == pytest.approx(direct, rel=1e-9)

@@ -179,3 +179,20 @@ def test_scoring_job_is_whole_and_us_only(spark, small):
     ranked = jobs.happiest_states_from_tweets(spark, small).collect()
     assert sum(r.n for r in ranked) == len(rows)
     assert sorted(r["rank"] for r in ranked) == list(range(1, len(ranked) + 1))
+
+
+def test_geocoder_agreement_consistent(spark, small):
+    rows = jobs.geocoder_agreement(spark, small).collect()
+    assert rows
+    for r in rows:
+        assert r.n_both <= min(r.n_place, r.n_shape)
+        assert r.n_place_only_us <= r.n_place
+
+
+def test_choropleth_hover_three_digits(spark, medium):
+    from statemood.plans import scores
+    for r in scores.choropleth_table(spark, medium).collect():
+        region, value = r.hover.split("<br>")
+        assert region == r.region
+        assert float(value) == pytest.approx(float(f"{r.value:.3g}"))
+        assert 0.0 <= r.scaled <= 1.0
