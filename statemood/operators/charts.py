@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from statemood.functions.formatting import signif
 from statemood.operators.groups import fold_name
 from statemood.sources.boundaries import area_code
 
@@ -15,27 +16,26 @@ def area_codes(areas: DataFrame) -> DataFrame:
                         area_code(F.col("varname_1")).alias("code"))
 
 
+AREA_BROADCAST_LIMIT = 1_000_000
+
+
 def attach_codes(groups: DataFrame, areas: DataFrame, key: str = "state") -> DataFrame:
     """Add ``region`` (lower-case key) and ``code`` by name; unknown names get NULL.
 
-    The area table is a fixed dimension (first-level areas), so it is broadcast.
+    The area table is a small dimension (first-level areas); it is broadcast
+    when its row count is within ``AREA_BROADCAST_LIMIT``.
     """
     codes = area_codes(areas)
+    if areas.count() <= AREA_BROADCAST_LIMIT:
+        codes = F.broadcast(codes)
     return (groups.withColumn("_name_key", fold_name(F.col(key)))
-            .join(F.broadcast(codes), "_name_key", "left")
+            .join(codes, "_name_key", "left")
             .withColumn("region", F.lower(F.col(key)))
             .drop("_name_key"))
 
 
-def signif(x, digits: int = 3):
-    """Round to ``digits`` significant digits, halves away from zero."""
-    mag = F.floor(F.log10(F.abs(x)))
-    scale = F.pow(F.lit(10.0), F.lit(digits - 1) - mag)
-    return F.when(x == 0, F.lit(0.0)).otherwise(F.round(x * scale, 0) / scale)
-
-
 def format_signif(x, digits: int = 3):
-    """Text of ``x`` with ``digits`` significant digits, as R's ``signif`` prints it."""
+    """Text of ``x`` rounded to ``digits`` significant digits, without trailing zeros."""
     return F.regexp_replace(F.regexp_replace(F.format_string("%.15g", signif(x, digits)),
                                              r"(\.\d*?)0+$", "$1"), r"\.$", "")
 

@@ -93,6 +93,8 @@ def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lon: s
 # ---------------------------------------------------------------- polygons
 
 POLYGON_CELL = 2.0
+# Most polygon parts whose per-cell lists are broadcast; beyond it, a shuffle join.
+BROADCAST_PART_LIMIT = 200_000
 
 
 def point_in_rings(rings: Column, x: Column, y: Column) -> Column:
@@ -129,20 +131,21 @@ def _part_cells(parts: DataFrame, size: float) -> DataFrame:
 
 
 def containing_area(points: DataFrame, parts: DataFrame, lat: str = "lat", lon: str = "lon",
-                    cell: float = POLYGON_CELL) -> DataFrame:
+                    cell: float = POLYGON_CELL, broadcast_limit: int = BROADCAST_PART_LIMIT) -> DataFrame:
     """Append ``id_1`` of the lowest-numbered area with a part containing the point.
 
     ``parts`` is the output of :func:`statemood.sources.boundaries.polygon_parts`.
-    Points in no area get NULL.  The area table is a small, fixed dimension
-    (first-level areas), so its cell lists are broadcast.
+    Points in no area get NULL.  First-level areas are a small dimension, so
+    their cell lists are broadcast when the part count is within the limit.
     """
     x, y = F.col(lon), F.col(lat)
-    cells = _part_cells(parts, cell)
+    small = parts.count() <= broadcast_limit
+    cells = _maybe_broadcast(_part_cells(parts, cell), small)
     hits = F.filter(F.col("_parts"), lambda p: (p["min_lon"] <= x) & (x <= p["max_lon"])
                     & (p["min_lat"] <= y) & (y <= p["max_lat"])
                     & point_in_rings(p["rings"], x, y))
     return (points
             .withColumns({"_cy": F.floor(y / cell), "_cx": F.floor(x / cell)})
-            .join(F.broadcast(cells), ["_cy", "_cx"], "left")
+            .join(cells, ["_cy", "_cx"], "left")
             .withColumn("id_1", F.array_min(F.transform(hits, lambda p: p["id_1"])))
             .drop("_cy", "_cx", "_parts"))

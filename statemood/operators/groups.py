@@ -125,7 +125,7 @@ def bootstrap_means(df: DataFrame, key: str = "state", value: str = "score",
     """
     vals = (df.where(F.col(value).isNotNull()).select(key, value)
             .withColumn("_rid", F.monotonically_increasing_id()))
-    stats = vals.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    stats = df.groupBy(key).agg(F.count(value).alias("n"))
     reps = vals.select(key, value, "_rid", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("_b"))
     u = seeded_uniform(seed, F.col("_rid"), F.col("_b"), F.col(value))
     # Poisson(1) by inverse CDF: cumulative probabilities e^-1 * sum 1/j!.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statemood.operators import bayes, charts, distribution, factors, groups, inference
-from statemood.operators.order_stats import quantile_columns
+from statemood.operators.order_stats import hdi, quantile_columns
 from statemood.session import fresh_path
 from statemood.sources.csv_io import SCORE_SCHEMA, read_scores, write_scores
 from statemood.sources.tables import FACTOR_COLUMNS, read_table
@@ -161,8 +161,10 @@ def tukey_pairwise(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_hdi_by_state(spark: SparkSession, tables_dir: str, mass: float = 0.95) -> DataFrame:
     """95% HDI of each state's raw scores."""
-    from statemood.operators.order_stats import hdi
-    return hdi(_scores(spark, tables_dir), [KEY], VALUE, mass).select(KEY, "n", "hdi_low", "hdi_high")
+    df = _scores(spark, tables_dir)
+    h = hdi(df, [KEY], VALUE, mass).select(KEY, "hdi_low", "hdi_high")
+    sizes = df.groupBy(KEY).agg(F.count(VALUE).alias("n"))
+    return sizes.join(h, KEY, "left").select(KEY, "n", "hdi_low", "hdi_high")
 
 
 def _with_all_states(df: DataFrame, out: DataFrame, cols: list[str]) -> DataFrame:
@@ -384,7 +386,8 @@ WITH s AS (
   SELECT state, score AS x, row_number() OVER (PARTITION BY state ORDER BY score) AS i,
          count(*) OVER (PARTITION BY state) AS n
   FROM state_scores WHERE score IS NOT NULL),
-k AS (SELECT DISTINCT state, n, CAST(ceil(0.95 * n) AS BIGINT) AS k FROM s),
+k AS (SELECT state, count(score) AS n, CAST(ceil(0.95 * count(score)) AS BIGINT) AS k
+      FROM state_scores GROUP BY state),
 c AS (
   SELECT a.state, a.i, a.x AS lo, b.x AS hi
   FROM s a JOIN k USING (state) JOIN s b ON b.state = a.state AND b.i = a.i + k.k

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statemood.operators.charts import AREA_BROADCAST_LIMIT
 from statemood.operators.geo import containing_area, nearest_place
 from statemood.operators.groups import rank_desc
 from statemood.operators.posts import dedupe_tweets, filter_geotagged, geotagged_points
@@ -30,6 +31,12 @@ SCORED_SCHEMA = T.StructType([
 ])
 
 
+def _area_lookup(areas: DataFrame, *cols) -> DataFrame:
+    """A small per-area lookup table, broadcast when the area count is bounded."""
+    table = areas.select(*cols)
+    return F.broadcast(table) if areas.count() <= AREA_BROADCAST_LIMIT else table
+
+
 def located_us_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``tweet_id, state, score`` for geotagged US posts (nearest place), one row per post."""
     tweets = read_table(spark, tables_dir, "tweets")
@@ -91,9 +98,9 @@ def area_of_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     tweets = read_table(spark, tables_dir, "tweets")
     areas = read_table(spark, tables_dir, "admin_areas")
     pts = geotagged_points(tweets).dropDuplicates(["tweet_id"])
-    names = areas.select("id_1", "name_1")
+    names = _area_lookup(areas, "id_1", "name_1")
     return (containing_area(pts, polygon_parts(areas))
-            .join(F.broadcast(names), "id_1", "left")
+            .join(names, "id_1", "left")
             .select("tweet_id", "id_1", "name_1"))
 
 
@@ -102,10 +109,10 @@ def score_tweets_by_polygon(spark: SparkSession, tables_dir: str, out_path: str
     tweets = read_table(spark, tables_dir, "tweets")
     areas = read_table(spark, tables_dir, "admin_areas")
     lexicon = read_table(spark, tables_dir, "lexicon")
-    names = areas.select("id_1", F.upper("name_1").alias("state"))
+    names = _area_lookup(areas, "id_1", F.upper("name_1").alias("state"))
     located = (containing_area(filter_geotagged(tweets), polygon_parts(areas))
                .where(F.col("id_1").isNotNull())
-               .join(F.broadcast(names), "id_1"))
+               .join(names, "id_1"))
     scored = (score_texts(located, lexicon).select("tweet_id", "state", "score")
               .dropDuplicates(["tweet_id"]))
     path = out_path or fresh_path(spark, "polygon_scores_csv")
@@ -121,8 +128,8 @@ def geocoder_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     pts = geotagged_points(tweets).dropDuplicates(["tweet_id"])
     by_place = nearest_place(pts, places)
     both = containing_area(by_place, polygon_parts(areas))
-    names = areas.select("id_1", F.upper("name_1").alias("state_shape"))
-    labelled = (both.join(F.broadcast(names), "id_1", "left")
+    names = _area_lookup(areas, "id_1", F.upper("name_1").alias("state_shape"))
+    labelled = (both.join(names, "id_1", "left")
                 .select(F.when(F.col("cc") == "US", F.upper("admin1")).alias("state_place"),
                         "state_shape"))
     # Each post contributes to at most two states; stack both labels and count.
