@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 # Cell sizes in degrees, finest first; the last level covers every place.
 NEAREST_LEVELS = (0.125, 0.5, 2.0, 8.0, 360.0)
-# Largest gazetteer whose per-level candidate tables are broadcast.
-BROADCAST_PLACE_LIMIT = 2_000_000
+# Largest gazetteer whose per-level candidate tables (about nine copies of it)
+# are broadcast; a larger one is joined by shuffling points on their cell.
+BROADCAST_PLACE_LIMIT = 500_000
 # Accept a candidate only when it is safely inside the 3x3 block.
 _GUARD = 0.999999
 
@@ -36,8 +37,15 @@ def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
-def _cell_candidates(places: DataFrame, size: float) -> DataFrame:
-    """cell (cy, cx) -> places in its 3x3 neighbourhood, as (lat, lon, place_id) structs."""
+def _cell_candidates(places: DataFrame, size: float, whole: bool = False) -> DataFrame:
+    """cell (cy, cx) -> places in its 3x3 neighbourhood, as (lat, lon, place_id) structs.
+
+    With ``whole`` every place goes to the single cell (0, 0), the candidate
+    list of the last level, which must see every place once.
+    """
+    if whole:
+        return (places.groupBy(F.lit(0).cast("long").alias("_cy"), F.lit(0).cast("long").alias("_cx"))
+                .agg(F.collect_list(F.struct("lat", "lon", "place_id")).alias("_cands")))
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                         for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
     return (places
@@ -74,9 +82,10 @@ def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lon: s
     for i, size in enumerate(levels):
         last = i == len(levels) - 1
         open_ = F.col("_best").isNull() & plat.isNotNull() & plon.isNotNull()
-        cands = _cell_candidates(gaz, size)
-        out = (out.withColumns({"_cy": F.when(open_, F.floor(plat / size)),
-                                "_cx": F.when(open_, F.floor(plon / size))})
+        cands = _cell_candidates(gaz, size, whole=last)
+        cy = F.lit(0).cast("long") if last else F.floor(plat / size)
+        cx = F.lit(0).cast("long") if last else F.floor(plon / size)
+        out = (out.withColumns({"_cy": F.when(open_, cy), "_cx": F.when(open_, cx)})
                .join(_maybe_broadcast(cands, small), ["_cy", "_cx"], "left"))
         found = _closest(F.col("_cands"), plat, plon)
         limit = (size * _GUARD) ** 2

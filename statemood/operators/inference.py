@@ -20,7 +20,7 @@ from statemood.functions.special import chi2_sf_udf, f_sf_udf, norm_ppf_udf, ptu
 from statemood.operators.order_stats import DEFAULT_BUCKETS, value_runs
 
 
-def rank_sums(df: DataFrame, key: str, value: str, buckets: int = DEFAULT_BUCKETS):
+def rank_sums(df: DataFrame, key: str, value: str, buckets: int | None = DEFAULT_BUCKETS):
     """(groups, ties): per group ``n, rank_sum, mean_rank``; per value ``cnt``.
 
     NULL values are dropped; repeated rows count each time.
@@ -37,7 +37,7 @@ def rank_sums(df: DataFrame, key: str, value: str, buckets: int = DEFAULT_BUCKET
 
 
 def kruskal_wallis(df: DataFrame, key: str = "state", value: str = "score",
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """One row ``h, df, p_value, n, k``: the tie-corrected Kruskal-Wallis test."""
     groups, ties = rank_sums(df, key, value, buckets)
     g = groups.agg(F.sum("n").alias("N"), F.count(F.lit(1)).alias("k"),
@@ -65,7 +65,7 @@ def _pairs(groups: DataFrame, key: str, cols: list[str]) -> DataFrame:
 
 
 def kruskal_pairwise(df: DataFrame, key: str = "state", value: str = "score",
-                     alpha: float = 0.05, buckets: int = DEFAULT_BUCKETS,
+                     alpha: float = 0.05, buckets: int | None = DEFAULT_BUCKETS,
                      with_ranks: bool = False) -> DataFrame:
     """Every pair of groups: mean-rank gap, critical gap and verdict (no tie correction)."""
     groups, _ = rank_sums(df, key, value, buckets)

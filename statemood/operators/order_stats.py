@@ -26,10 +26,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 32
+DEFAULT_BUCKETS = None
+MIN_BUCKETS = 32
 _ALL = "_all"
 
 
+def _resolve_buckets(df: DataFrame, buckets: int | None) -> int:
+    """Explicit bucket count, else one per shuffle partition (at least 32).
+
+    Each bucket is one window task, so the count follows the cluster's
+    configured parallelism rather than a constant.
+    """
+    if buckets is not None:
+        return max(1, int(buckets))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(MIN_BUCKETS, parts)
+
+
 def _keys_or_all(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     if keys:
         return df, list(keys)
@@ -37,19 +50,20 @@ def _keys_or_all(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
 
 
 def value_runs(df: DataFrame, keys: list[str], value: str,
-               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+               buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Per (keys, value) of non-null values: ``cnt``, ``lo`` (rows below it) and ``n``.
 
     Also carries ``_bucket`` for :func:`value_at`.  Without keys a constant
     ``_all`` key is added and kept.
     """
+    buckets = _resolve_buckets(df, buckets)
     df, keys = _keys_or_all(df, keys)
     vc = (df.where(F.col(value).isNotNull())
           .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt")))
     fracs = [i / buckets for i in range(1, buckets)]
     if fracs:
         bounds = vc.groupBy(*keys).agg(
-            F.percentile_approx(value, fracs, 10_000).alias("_bounds"))
+            F.percentile_approx(value, fracs, max(10_000, 10 * buckets)).alias("_bounds"))
         vcb = (vc.join(bounds, keys)
                .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value))))
                .drop("_bounds"))
@@ -106,7 +120,7 @@ def group_sizes(runs: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
-              buckets: int = DEFAULT_BUCKETS, runs: DataFrame | None = None) -> DataFrame:
+              buckets: int | None = DEFAULT_BUCKETS, runs: DataFrame | None = None) -> DataFrame:
     """Exact quantiles ``keys, p, q``: linear interpolation at position p*(n-1) (0-based)."""
     runs = runs if runs is not None else value_runs(df, keys, value, buckets)
     k = list(keys) or [_ALL]
@@ -126,7 +140,7 @@ def quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
 
 
 def quantile_columns(df: DataFrame, keys: list[str], value: str, named: dict[str, float],
-                     buckets: int = DEFAULT_BUCKETS, runs: DataFrame | None = None) -> DataFrame:
+                     buckets: int | None = DEFAULT_BUCKETS, runs: DataFrame | None = None) -> DataFrame:
     """One row per group with a column per named quantile (e.g. ``{"median": 0.5}``)."""
     q = quantiles(df, keys, value, sorted(set(named.values())), buckets, runs)
     k = list(keys) or [_ALL]
@@ -139,7 +153,7 @@ def quantile_columns(df: DataFrame, keys: list[str], value: str, named: dict[str
 
 
 def hdi(df: DataFrame, keys: list[str], value: str, mass: float = 0.95,
-        buckets: int = DEFAULT_BUCKETS, runs: DataFrame | None = None) -> DataFrame:
+        buckets: int | None = DEFAULT_BUCKETS, runs: DataFrame | None = None) -> DataFrame:
     """Narrowest interval holding ``mass``: ``keys, n, hdi_low, hdi_high``.
 
     With the n values sorted, ``k = ceil(mass * n)`` (double precision) and the
@@ -163,7 +177,7 @@ def hdi(df: DataFrame, keys: list[str], value: str, mass: float = 0.95,
     return out.drop(_ALL) if not keys else out
 
 
-def positions(df: DataFrame, keys: list[str], order: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def positions(df: DataFrame, keys: list[str], order: str, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Attach ``pos``, the 1-based rank of each row by ``order`` within its group.
 
     ``order`` must be unique within a group (e.g. an iteration number).  Uses
