@@ -24,10 +24,13 @@ def project_lat_lon(df: DataFrame, coordinates: str = "coordinates") -> DataFram
     return df.withColumns({"lat": F.get(arr, 1), "lon": F.get(arr, 0)})
 
 
-def filter_geotagged(tweets: DataFrame) -> DataFrame:
-    """Posts with text and a point, as ``tweet_id, lat, lon, text`` (one row per input row)."""
+def filter_geotagged(tweets: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Posts with text and a point, as ``tweet_id, lat, lon, text`` (one row per input row).
+
+    ``extra`` names further columns to keep.
+    """
     kept = tweets.where(has_text() & has_point())
-    return project_lat_lon(kept).select("tweet_id", "lat", "lon", "text")
+    return project_lat_lon(kept).select("tweet_id", "lat", "lon", "text", *extra)
 
 
 def geotagged_points(tweets: DataFrame) -> DataFrame:

@@ -37,15 +37,19 @@ def _area_lookup(areas: DataFrame, *cols) -> DataFrame:
     return F.broadcast(table) if areas.count() <= AREA_BROADCAST_LIMIT else table
 
 
-def located_us_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``tweet_id, state, score`` for geotagged US posts (nearest place), one row per post."""
+def located_us_scores(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """``tweet_id, state, score`` for geotagged US posts (nearest place), one row per post.
+
+    ``extra`` names further post columns to carry along (e.g. ``created_at``).
+    """
     tweets = read_table(spark, tables_dir, "tweets")
     places = read_table(spark, tables_dir, "places")
     lexicon = read_table(spark, tables_dir, "lexicon")
-    located = nearest_place(filter_geotagged(tweets), places)
+    posts = filter_geotagged(tweets, extra)
+    located = nearest_place(posts, places)
     us = located.where(F.col("cc") == "US")
     scored = score_texts(us, lexicon)
-    return (scored.select("tweet_id", F.upper("admin1").alias("state"), "score")
+    return (scored.select("tweet_id", F.upper("admin1").alias("state"), "score", *extra)
             .dropDuplicates(["tweet_id"]))
 
 
@@ -69,6 +73,17 @@ def load_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return polygon_parts(read_table(spark, tables_dir, "admin_areas"))
 
 
+def daily_state_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and state: posts and mean sentiment of geotagged US posts.
+
+    The same posts as the scoring job (one row per post id, nearest place in
+    the US), grouped by the day they were written, to follow mood over time.
+    """
+    scored = located_us_scores(spark, tables_dir, ("created_at",))
+    return (scored.groupBy(F.to_date("created_at").alias("day"), "state")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("avg_score")))
+
+
 def filter_geotagged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts with text and a point: ``tweet_id, lat, lon, text``."""
     return filter_geotagged(read_table(spark, tables_dir, "tweets"))

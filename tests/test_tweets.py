@@ -196,3 +196,16 @@ def test_choropleth_hover_three_digits(spark, medium):
         assert region == r.region
         assert float(value) == pytest.approx(float(f"{r.value:.3g}"))
         assert 0.0 <= r.scaled <= 1.0
+
+
+def test_daily_sentiment_covers_every_scored_post(spark, small):
+    daily = jobs.daily_state_sentiment(spark, small).collect()
+    scored = jobs.located_us_scores(spark, small).collect()
+    assert sum(r.n for r in daily) == len(scored)
+    by_state = {}
+    for r in scored:
+        by_state.setdefault(r.state, []).append(r.score)
+    for st, vals in by_state.items():
+        rows = [r for r in daily if r.state == st]
+        total = sum(r.n * r.avg_score for r in rows)
+        assert total == pytest.approx(sum(vals))
