@@ -17,7 +17,8 @@ the feed is cut into batches.
   ``created_at`` is no more than the watermark delay behind the largest
   ``created_at`` of all earlier lines.  That running maximum is computed
   exactly per line, in parallel over offset-range buckets, and carried across
-  batches in a one-row table.
+  batches in a one-row table; the first delivery of each post id is marked
+  by a keyed state (``applyInPandasWithState``), not by re-reading history.
 * Quarantine (``quarantine_stream``): unparsable lines appended to a Parquet
   file sink (exactly-once) while the stream keeps running.
 """
@@ -210,6 +211,8 @@ def windowed_sentiment_stream(spark: SparkSession, tables_dir: str, sink: str |
     classified = classify_lines(feed_stream(spark, tables_dir, files_per_batch))
     lines = classified.where(F.col("kind") == "post").select(
         "offset", "tweet_id", "created_at", "text", "lat", "lon")
+    flagged = lines.groupBy("tweet_id").applyInPandasWithState(
+        _flag_first_delivery, _FLAGGED_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def sink_batch(batch: DataFrame, batch_id: int) -> None:
         carried = _latest_batch(spark, f"{sink}/max_seen", batch_id)
@@ -219,17 +222,11 @@ def windowed_sentiment_stream(spark: SparkSession, tables_dir: str, sink: str |
             F.col("_prev_max"), F.lit(carried_max).cast("timestamp")))
         late = F.col("created_at") < F.col("_prev_max") - F.expr(f"INTERVAL {delay}")
         marked = marked.withColumn("late", F.coalesce(late, F.lit(False)))
-        kept = marked.where(has_text() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
-        kept = kept.withColumn("_rk", F.row_number().over(Window.partitionBy("tweet_id").orderBy("offset"))) \
-            .where(F.col("_rk") == 1).drop("_rk")
-        seen = _all_batches(spark, f"{sink}/seen", batch_id)
-        if seen is not None:
-            kept = kept.join(seen, "tweet_id", "left_anti")
+        kept = marked.where(F.col("first") & has_text() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
         located = nearest_place(kept, places).where(F.col("cc") == "US")
         scored = score_texts(located, lexicon).select("tweet_id", "created_at", "late",
                                                      F.upper("admin1").alias("state"), "score")
         scored = scored.persist()
-        _write_batch(scored.select("tweet_id"), f"{sink}/seen", batch_id)
         hour = F.date_trunc("hour", F.col("created_at"))
         counted = scored.where(~F.col("late")).groupBy(hour.alias("window_start"), "state").agg(
             F.count(F.lit(1)).alias("n"), F.sum("score").alias("sum_score"))
@@ -256,13 +253,34 @@ def windowed_sentiment_stream(spark: SparkSession, tables_dir: str, sink: str |
             _write_batch(final, f"{sink}/emitted", batch_id)
         scored.unpersist()
 
-    q = (lines.writeStream.foreachBatch(sink_batch)
+    q = (flagged.writeStream.foreachBatch(sink_batch)
          .option("checkpointLocation", f"{sink}/_checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return sink
 
 
+_FLAGGED_SCHEMA = T.StructType([
+    T.StructField("offset", T.LongType()), T.StructField("tweet_id", T.LongType()),
+    T.StructField("created_at", T.TimestampType()), T.StructField("text", T.StringType()),
+    T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType()),
+    T.StructField("first", T.BooleanType()),
+])
+_SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
+
+
+def _flag_first_delivery(key, batches, state):
+    """Pass every delivery on, flagging the first (lowest offset) one per post id."""
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("offset")
+    seen = state.exists and bool(state.get[0])
+    first = [False] * len(rows)
+    if not seen and len(rows):
+        first[0] = True
+        state.update((True,))
+    rows["first"] = first
+    yield rows[[f.name for f in _FLAGGED_SCHEMA.fields]]
+
+
 def _all_batches(spark: SparkSession, path: str, before: int) -> DataFrame | None:
     try:
         t = spark.read.parquet(path)

@@ -97,6 +97,28 @@ def _brute_live(spark, tables_dir):
             for r in first.join(deleted, "tweet_id", "left_anti").collect()}
 
 
+def _split_feed(spark, tables_dir, pieces):
+    """Copy the feed as several files (offset ranges) so a stream reads it in several batches."""
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("places", "lexicon"):
+        shutil.copy(os.path.join(tables_dir, f"{name}.parquet"), os.path.join(src, f"{name}.parquet"))
+    lines = read_table(spark, tables_dir, "tweet_stream")
+    parts = os.path.join(src, "parts")
+    lines.repartitionByRange(pieces, "offset").write.parquet(parts)
+    feed_dir = os.path.join(src, "feed")
+    os.makedirs(feed_dir)
+    for i, f in enumerate(sorted(p for p in os.listdir(parts) if p.endswith(".parquet"))):
+        target = os.path.join(feed_dir, f"part_{i:03d}.parquet")
+        shutil.copy(os.path.join(parts, f), target)
+        # A file stream takes files in modification order: make it the offset order.
+        os.utime(target, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+
+    def stream(spark_, _tables_dir, files_per_batch=1, name="tweet_stream"):
+        return spark_.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(feed_dir)
+
+    return src, stream
+
+
 def test_stream_matches_batch_and_is_batch_size_independent(spark, medium):
     want = _brute_live(spark, medium)
     # Split the feed into several files so the stream sees several micro-batches.
@@ -169,11 +191,21 @@ def test_windowed_matches_per_line_rule(spark, medium):
             continue
         k = (r.created_at.replace(minute=0, second=0, microsecond=0), r.state)
         want.setdefault(k, []).append(r.score)
-    got = {(r.window_start, r.state): r for r in feed_jobs.windowed_state_sentiment(spark, medium).collect()}
-    assert set(got) == set(want)
-    for k, v in want.items():
-        assert got[k].n == len(v)
-        assert got[k].avg_score == pytest.approx(sum(v) / len(v))
+    from statemood.streaming import feed_jobs as fj
+    whole = feed_jobs.windowed_state_sentiment(spark, medium).collect()
+    split_src, stream = _split_feed(spark, medium, 4)
+    orig = fj.feed_stream
+    fj.feed_stream = stream
+    try:
+        parts = fj.windows_table(spark, fj.windowed_sentiment_stream(spark, split_src)).collect()
+    finally:
+        fj.feed_stream = orig
+    for rows in (whole, parts):
+        got = {(r.window_start, r.state): r for r in rows}
+        assert set(got) == set(want)
+        for k, v in want.items():
+            assert got[k].n == len(v)
+            assert got[k].avg_score == pytest.approx(sum(v) / len(v))
 
 
 def test_gelman_prefixes_match_direct_windows(spark, medium):
