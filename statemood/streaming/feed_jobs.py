@@ -25,6 +25,7 @@ the feed is cut into batches.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,19 +78,22 @@ _STATE_SCHEMA = T.StructType([
 
 def _track_post(key, batches, state):
     """Per post id: remember the first delivery and deletes; emit upsert/remove actions."""
-    rows = pd.concat(list(batches), ignore_index=True)
+    rows = _one_frame(batches)
     if state.exists:
         offset, created_at, st, score, has_post, deleted, emitted, removed = state.get
     else:
         offset, created_at, st, score, has_post, deleted, emitted, removed = (
             None, None, None, None, False, False, False, False)
-    if (rows["ev"] == "delete").any():
+    ev = rows["ev"].to_numpy()
+    if (ev == "delete").any():
         deleted = True
-    posts = rows[rows["ev"] == "post"].sort_values("offset")
-    if len(posts) and (not has_post or int(posts.iloc[0]["offset"]) < offset):
-        first = posts.iloc[0]
-        offset, created_at = int(first["offset"]), first["created_at"]
-        st, score, has_post = first["state"], float(first["score"]), True
+    is_post = ev == "post"
+    if is_post.any():
+        offs = np.where(is_post, rows["offset"].to_numpy(), np.iinfo(np.int64).max)
+        i = int(np.argmin(offs))
+        if not has_post or int(offs[i]) < offset:
+            offset, created_at = int(offs[i]), rows["created_at"].iloc[i]
+            st, score, has_post = rows["state"].iloc[i], float(rows["score"].iloc[i]), True
     out = []
     if has_post and not deleted and not emitted:
         out.append((key[0], "upsert", offset, created_at, st, score))
@@ -137,6 +141,8 @@ def live_posts_stream(spark: SparkSession, tables_dir: str, sink: str | None = N
     actions = live_post_actions(classified, places, lexicon)
 
     def sink_batch(batch: DataFrame, batch_id: int) -> None:
+        # Several writes read the batch: keep it rather than re-run the stateful step.
+        batch = batch.persist()
         _write_batch(batch, f"{sink}/actions", batch_id)
         sign = F.when(F.col("action") == "upsert", 1).otherwise(-1)
         delta = batch.groupBy("state").agg(F.sum(sign * F.col("score")).alias("sum_score"),
@@ -146,6 +152,7 @@ def live_posts_stream(spark: SparkSession, tables_dir: str, sink: str | None = N
         totals = totals.groupBy("state").agg(F.sum("sum_score").alias("sum_score"),
                                              F.sum("n").cast("bigint").alias("n"))
         _write_batch(totals, f"{sink}/state_totals", batch_id)
+        batch.unpersist()
 
     q = (actions.writeStream.foreachBatch(sink_batch)
          .option("checkpointLocation", f"{sink}/_checkpoint")
@@ -215,6 +222,7 @@ def windowed_sentiment_stream(spark: SparkSession, tables_dir: str, sink: str |
         _flag_first_delivery, _FLAGGED_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def sink_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         carried = _latest_batch(spark, f"{sink}/max_seen", batch_id)
         carried_max = carried.first()["m"] if carried is not None else None
         marked = _exclusive_prefix_max(batch.where(F.col("created_at").isNotNull()), "offset", "created_at")
@@ -252,6 +260,7 @@ def windowed_sentiment_stream(spark: SparkSession, tables_dir: str, sink: str |
                 final = final.join(done.select("window_start", "state"), ["window_start", "state"], "left_anti")
             _write_batch(final, f"{sink}/emitted", batch_id)
         scored.unpersist()
+        batch.unpersist()
 
     q = (flagged.writeStream.foreachBatch(sink_batch)
          .option("checkpointLocation", f"{sink}/_checkpoint")
@@ -267,18 +276,23 @@ _FLAGGED_SCHEMA = T.StructType([
     T.StructField("first", T.BooleanType()),
 ])
 _SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
+_FLAGGED_COLUMNS = [f.name for f in _FLAGGED_SCHEMA.fields]
+
+
+def _one_frame(batches) -> pd.DataFrame:
+    chunks = list(batches)
+    return chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
 
 
 def _flag_first_delivery(key, batches, state):
     """Pass every delivery on, flagging the first (lowest offset) one per post id."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("offset")
-    seen = state.exists and bool(state.get[0])
-    first = [False] * len(rows)
-    if not seen and len(rows):
-        first[0] = True
+    rows = _one_frame(batches)
+    first = np.zeros(len(rows), dtype=bool)
+    if len(rows) and not (state.exists and state.get[0]):
+        first[int(np.argmin(rows["offset"].to_numpy()))] = True
         state.update((True,))
-    rows["first"] = first
-    yield rows[[f.name for f in _FLAGGED_SCHEMA.fields]]
+    rows = rows.assign(first=first)
+    yield rows[_FLAGGED_COLUMNS]
 
 
 def _all_batches(spark: SparkSession, path: str, before: int) -> DataFrame | None:
