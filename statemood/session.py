@@ -45,13 +45,13 @@ def scratch_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if not root:
-        current = sc._jsc.sc().getCheckpointDir()
-        root = current.get() if current.isDefined() else None
+        root = current
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_statemood_scratch"
-    if not sc._jsc.sc().getCheckpointDir().isDefined():
+    if not current:
         sc.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
 
