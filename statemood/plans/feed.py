@@ -52,3 +52,33 @@ def stream_quarantine(spark: SparkSession, tables_dir: str, path: str | None = N
     return spark.read.parquet(target).select("offset", "arrived_at", "line")
 
 
+
+
+# Reference SQL (DuckDB) for the queries above whose result SQL can state.
+
+INGEST_POSTS_SQL = """
+WITH l AS (
+  SELECT "offset", arrived_at, line FROM tweet_stream
+  WHERE CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END)
+SELECT "offset", arrived_at,
+       CAST(json_extract(line, '$.id') AS BIGINT) AS tweet_id,
+       CAST(json_extract(line, '$.user.id') AS BIGINT) AS user_id,
+       CAST(strptime(substr(json_extract_string(line, '$.created_at'), 5), '%b %d %H:%M:%S %z %Y')
+            AS TIMESTAMPTZ) AS created_at,
+       json_extract_string(line, '$.text') AS text,
+       CAST(json_extract(line, '$.coordinates.coordinates[0]') AS DOUBLE) AS lon,
+       CAST(json_extract(line, '$.coordinates.coordinates[1]') AS DOUBLE) AS lat,
+       json_extract_string(line, '$.lang') AS lang
+FROM l
+WHERE json_type(line, '$.id') IN ('UBIGINT', 'BIGINT') AND json_type(line, '$.created_at') = 'VARCHAR'
+"""
+
+QUARANTINE_LINES_SQL = """
+SELECT "offset", arrived_at, line FROM tweet_stream
+WHERE NOT CASE WHEN NOT json_valid(line) THEN false
+               WHEN json_type(line) <> 'OBJECT' THEN false
+               ELSE coalesce((json_type(line, '$.id') IN ('UBIGINT', 'BIGINT')
+                              AND json_type(line, '$.created_at') = 'VARCHAR')
+                             OR json_type(line, '$.delete') = 'OBJECT'
+                             OR coalesce(json_type(line, '$.limit'), 'NULL') <> 'NULL', false) END
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from statemood.plans import draws, scores, tweets
+from statemood.plans import draws, feed, scores, tweets
 from tests.oracle import check
 
 CASES = [
@@ -33,6 +33,8 @@ CASES = [
     (draws.comparison_share, draws.COMPARISON_SHARE_SQL),
     (draws.rope_shares, draws.ROPE_SHARES_SQL),
     (draws.autocorrelation, draws.AUTOCORRELATION_SQL),
+    (feed.ingest_tweet_lines, feed.INGEST_POSTS_SQL),
+    (feed.stream_quarantine, feed.QUARANTINE_LINES_SQL),
 ]
 
 
