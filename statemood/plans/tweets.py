@@ -198,3 +198,23 @@ SELECT tweet_id, arg_min(created_at, ingested_at) AS created_at, arg_min(user_id
        min(ingested_at) AS ingested_at, count(*) AS copies
 FROM tweets GROUP BY tweet_id
 """
+
+AREA_PARTS_SQL = """
+WITH a AS (
+  SELECT id_1, name_1, varname_1,
+         CASE WHEN geom_type = 'Polygon' THEN [CAST(coordinates AS JSON)::DOUBLE[][][]]
+              WHEN geom_type = 'MultiPolygon' THEN CAST(coordinates AS JSON)::DOUBLE[][][][] END AS parts
+  FROM admin_areas),
+p AS (
+  SELECT id_1, name_1, varname_1, parts[i] AS rings, CAST(i - 1 AS INTEGER) AS part
+  FROM a, generate_series(1, len(parts)) AS g(i))
+SELECT id_1, part, name_1 AS name,
+       list_filter(list_transform(string_split(varname_1, '|'), lambda x: trim(x)),
+                   lambda x: regexp_full_match(x, '[A-Z]{2}'))[1] AS code,
+       rings, CAST(len(rings) AS INTEGER) AS n_rings,
+       list_min(list_transform(flatten(rings), lambda q: q[1])) AS min_lon,
+       list_max(list_transform(flatten(rings), lambda q: q[1])) AS max_lon,
+       list_min(list_transform(flatten(rings), lambda q: q[2])) AS min_lat,
+       list_max(list_transform(flatten(rings), lambda q: q[2])) AS max_lat
+FROM p
+"""

@@ -28,6 +28,7 @@ CASES = [
     (tweets.filter_geotagged_posts, tweets.GEOTAGGED_POSTS_SQL),
     (tweets.nearest_place_of_posts, tweets.NEAREST_PLACE_SQL),
     (tweets.dedupe_posts, tweets.DEDUPE_TWEETS_SQL),
+    (tweets.load_boundaries, tweets.AREA_PARTS_SQL),
     (draws.chain_trace, draws.CHAIN_TRACE_SQL),
     (draws.hdi, draws.HDI_SQL),
     (draws.comparison_share, draws.COMPARISON_SHARE_SQL),
