@@ -218,3 +218,49 @@ SELECT id_1, part, name_1 AS name,
        list_max(list_transform(flatten(rings), lambda q: q[2])) AS max_lat
 FROM p
 """
+
+# Brute force: every post against every edge of every ring.
+CONTAINING_AREA_SQL = """
+WITH a AS (
+  SELECT id_1, name_1,
+         CASE WHEN geom_type = 'Polygon' THEN [CAST(coordinates AS JSON)::DOUBLE[][][]]
+              WHEN geom_type = 'MultiPolygon' THEN CAST(coordinates AS JSON)::DOUBLE[][][][] END AS parts
+  FROM admin_areas),
+r AS (
+  SELECT id_1, i AS part, parts[i][j] AS ring, j AS ring_no
+  FROM a, generate_series(1, len(parts)) AS g(i), generate_series(1, len(parts[i])) AS h(j)),
+e AS (
+  SELECT id_1, part, ring[k][1] AS x1, ring[k][2] AS y1, ring[k + 1][1] AS x2, ring[k + 1][2] AS y2
+  FROM r, generate_series(1, len(ring) - 1) AS s(k)),
+pts AS (
+  SELECT DISTINCT tweet_id, coordinates.coordinates[1] AS x, coordinates.coordinates[2] AS y
+  FROM tweets
+  WHERE coordinates IS NOT NULL AND len(coordinates.coordinates) = 2
+    AND coordinates.coordinates[1] IS NOT NULL AND coordinates.coordinates[2] IS NOT NULL),
+hits AS (
+  SELECT p.tweet_id, e.id_1, e.part, count(*) AS crossings
+  FROM pts p JOIN e ON (e.y1 > p.y) <> (e.y2 > p.y)
+  WHERE p.x < e.x1 + (p.y - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1)
+  GROUP BY ALL),
+inside AS (SELECT tweet_id, min(id_1) AS id_1 FROM hits WHERE crossings % 2 = 1 GROUP BY tweet_id)
+SELECT p.tweet_id, i.id_1, a.name_1
+FROM (SELECT DISTINCT tweet_id FROM pts) p LEFT JOIN inside i USING (tweet_id)
+LEFT JOIN (SELECT id_1, name_1 FROM admin_areas) a USING (id_1)
+"""
+
+GEOCODER_AGREEMENT_SQL = f"""
+WITH np AS ({NEAREST_PLACE_SQL}),
+pip AS ({CONTAINING_AREA_SQL}),
+l AS (
+  SELECT CASE WHEN np.cc = 'US' THEN upper(np.admin1) END AS state_place, upper(pip.name_1) AS state_shape
+  FROM np JOIN pip USING (tweet_id)),
+s AS (SELECT state_place AS state FROM l WHERE state_place IS NOT NULL
+      UNION SELECT state_shape FROM l WHERE state_shape IS NOT NULL)
+SELECT s.state,
+       count(*) FILTER (WHERE l.state_place = s.state) AS n_place,
+       count(*) FILTER (WHERE l.state_shape = s.state) AS n_shape,
+       count(*) FILTER (WHERE l.state_place = s.state AND l.state_shape = s.state) AS n_both,
+       count(*) FILTER (WHERE l.state_place = s.state AND l.state_shape IS NULL) AS n_place_only_us
+FROM s JOIN l ON l.state_place = s.state OR l.state_shape = s.state
+GROUP BY s.state
+"""

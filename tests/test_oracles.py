@@ -29,6 +29,8 @@ CASES = [
     (tweets.nearest_place_of_posts, tweets.NEAREST_PLACE_SQL),
     (tweets.dedupe_posts, tweets.DEDUPE_TWEETS_SQL),
     (tweets.load_boundaries, tweets.AREA_PARTS_SQL),
+    (tweets.area_of_posts, tweets.CONTAINING_AREA_SQL),
+    (tweets.geocoder_agreement, tweets.GEOCODER_AGREEMENT_SQL),
     (draws.chain_trace, draws.CHAIN_TRACE_SQL),
     (draws.hdi, draws.HDI_SQL),
     (draws.comparison_share, draws.COMPARISON_SHARE_SQL),
