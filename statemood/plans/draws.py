@@ -155,7 +155,7 @@ def format_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
                     percent_label(1 - F.col("_gt"), F.col("_gt"), 0.0).alias("p_gt_zero_label"))
 
 
-# Reference SQL (DuckDB) for the queries above whose result SQL can state.
+# DuckDB SQL stating the result of the queries above, where SQL can state it.
 
 _DRAWS = "(SELECT DISTINCT fit_id, param, chain, iter, value FROM mcmc_draws)"
 

@@ -54,7 +54,7 @@ def stream_quarantine(spark: SparkSession, tables_dir: str, path: str | None = N
 
 
 
-# Reference SQL (DuckDB) for the queries above whose result SQL can state.
+# DuckDB SQL stating the result of the queries above, where SQL can state it.
 
 INGEST_POSTS_SQL = """
 WITH l AS (

@@ -312,7 +312,7 @@ def posterior_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the queries above whose result SQL can state.
+# DuckDB SQL stating the result of the queries above, where SQL can state it.
 
 HAPPIEST_STATES_SQL = """
 WITH g AS (

@@ -164,7 +164,7 @@ def geocoder_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the queries above whose result SQL can state.
+# DuckDB SQL stating the result of the queries above, where SQL can state it.
 
 GEOTAGGED_POSTS_SQL = """
 SELECT tweet_id, coordinates.coordinates[2] AS lat, coordinates.coordinates[1] AS lon, text

@@ -1,4 +1,4 @@
-"""Registered queries against reference SQL run by DuckDB on the same tables."""
+"""Queries against SQL stating their results, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -42,12 +42,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, medium, query, sql):
+def test_matches_sql(spark, medium, query, sql):
     check(query(spark, medium), sql, medium, rel=1e-9, abs_tol=1e-9)
 
 
 @pytest.mark.parametrize("query,sql", CASES[:17], ids=[q.__name__ for q, _ in CASES[:17]])
-def test_matches_reference_sql_on_odd_rows(spark, query, sql):
+def test_matches_sql_on_odd_rows(spark, query, sql):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     check(query(spark, odd), sql, odd, rel=1e-9, abs_tol=1e-9)

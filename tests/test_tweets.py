@@ -67,7 +67,7 @@ def _lexicon_rows(lexicon):
     return [(r.word, r.polarity, r.intensity, bool(r.is_modifier)) for r in lexicon.collect()]
 
 
-def test_contract_example(spark):
+def test_worked_example(spark):
     lex = spark.createDataFrame([("great", 0.8, None, False), ("very", 0.0, 1.3, True)],
                                 "word string, polarity double, intensity double, is_modifier boolean")
     texts = ["great", "not great", "very great", "not very great", "table", "GREAT!", "  ", None]
