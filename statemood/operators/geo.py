@@ -87,11 +87,13 @@ def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lon: s
         cx = F.lit(0).cast("long") if last else F.floor(plon / size)
         out = (out.withColumns({"_cy": F.when(open_, cy), "_cx": F.when(open_, cx)})
                .join(_maybe_broadcast(cands, small), ["_cy", "_cx"], "left"))
-        found = _closest(F.col("_cands"), plat, plon)
+        # The closest candidate is materialised once; it is read twice below.
+        out = out.withColumn("_found", _closest(F.col("_cands"), plat, plon))
+        found = F.col("_found")
         limit = (size * _GUARD) ** 2
         accept = found.isNotNull() & (F.lit(last) | (found["d2"] < F.lit(limit)))
         out = (out.withColumn("_best", F.coalesce(F.col("_best"), F.when(accept, found)))
-               .drop("_cy", "_cx", "_cands"))
+               .drop("_cy", "_cx", "_cands", "_found"))
     attrs = places.select(F.col("place_id").alias("_pid"), "cc", "admin1")
     return (out.join(_maybe_broadcast(attrs, small), F.col("_best.place_id") == F.col("_pid"), "left")
             .withColumn("place_id", F.col("_best.place_id"))

@@ -62,7 +62,7 @@ def _tokens(normalised: Column, is_word) -> Column:
 
 def _score_expr(text: Column, tokens: Column, polarity, intensity,
                 negations: tuple[str, ...]) -> tuple[Column, Column]:
-    """Score and match count from a token column and word->value lookups."""
+    """(text, struct of match count and sum) from a token column and word lookups."""
 
     def value(x: Column, i: Column) -> Column:
         p = polarity(x["t"])
@@ -77,8 +77,14 @@ def _score_expr(text: Column, tokens: Column, polarity, intensity,
             x["bang"], _clamp(base * EXCLAMATION_BOOST)).otherwise(base)
 
     scored = F.filter(F.transform(tokens, value), lambda v: v.isNotNull())
-    n = F.size(scored)
-    total = F.aggregate(scored, F.lit(0.0), lambda acc, v: acc + v)
+    # One struct holds the match count and the sum, so the token scan runs once.
+    stats = F.aggregate(scored, F.struct(F.lit(0).alias("n"), F.lit(0.0).alias("s")),
+                        lambda acc, v: F.struct((acc["n"] + 1).alias("n"), (acc["s"] + v).alias("s")))
+    return text, stats
+
+
+def _finish(text: Column, stats: Column) -> tuple[Column, Column]:
+    n, total = stats["n"], stats["s"]
     score = F.when(text.isNull(), F.lit(None).cast("double")).when(
         n == 0, F.lit(0.0)).otherwise(total / n)
     matched = F.when(text.isNull(), F.lit(None).cast("int")).otherwise(n)
@@ -122,8 +128,10 @@ def score_texts(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
         # normalised text and its tokens are materialised as columns first.
         staged = (df.withColumn("_norm", nfkc_lower(F.col(text_col)))
                   .withColumn("_tok", _tokens(F.col("_norm"), is_word)))
-        score, matched = _score_expr(F.col(text_col), F.col("_tok"), pol, inten, negations)
-        return staged.withColumns({score_col: score, matched_col: matched}).drop("_norm", "_tok")
+        _, stats = _score_expr(F.col(text_col), F.col("_tok"), pol, inten, negations)
+        staged = staged.withColumn("_st", stats)
+        score, matched = _finish(F.col(text_col), F.col("_st"))
+        return staged.withColumns({score_col: score, matched_col: matched}).drop("_norm", "_tok", "_st")
     maps = by_word.agg(
         F.map_from_entries(F.collect_list(F.when(F.col("polarity").isNotNull(),
                                                  F.struct("word", "polarity")))).alias("_pol"),
@@ -134,11 +142,13 @@ def score_texts(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
     joined = (df.withColumn("_norm", nfkc_lower(F.col(text_col))).withColumn("_lexicon_key", F.lit(0))
               .join(F.broadcast(maps), "_lexicon_key")
               .withColumn("_tok", _tokens(F.col("_norm"), lambda c: F.map_contains_key(F.col("_words"), c))))
-    score, matched = _score_expr(F.col(text_col), F.col("_tok"),
-                                 lambda c: F.try_element_at(F.col("_pol"), c),
-                                 lambda c: F.try_element_at(F.col("_int"), c), negations)
+    _, stats = _score_expr(F.col(text_col), F.col("_tok"),
+                           lambda c: F.try_element_at(F.col("_pol"), c),
+                           lambda c: F.try_element_at(F.col("_int"), c), negations)
+    joined = joined.withColumn("_st", stats)
+    score, matched = _finish(F.col(text_col), F.col("_st"))
     return (joined.withColumns({score_col: score, matched_col: matched})
-            .drop("_lexicon_key", "_pol", "_int", "_words", "_norm", "_tok"))
+            .drop("_lexicon_key", "_pol", "_int", "_words", "_norm", "_tok", "_st"))
 
 
 def sentiment_polarity(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
