@@ -226,7 +226,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
                    .select("doc_id", "keys", "bits").dropDuplicates(["doc_id"]), "distinct_sets")
 
     met = unique.select("doc_id", F.posexplode("keys").alias("band", "bucket"))
-    rank = F.struct(F.xxhash64("doc_id", F.col("band") % 8).alias("rank"), F.col("doc_id").alias("leader"))
+    rank = F.struct(F.xxhash64("doc_id", F.col("band") % 2).alias("rank"), F.col("doc_id").alias("leader"))
     buckets = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min(rank)["leader"].alias("leader"))
     members = saved(met.join(buckets.where("members > 1"), "bucket"), "shared_buckets")
 
