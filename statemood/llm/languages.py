@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statemood.llm.scratch import saved
+
 DIMENSIONS = 4096
 UNKNOWN = "und"
 HAS_LETTER = r"\p{L}"
@@ -59,11 +61,12 @@ def fit_centroids(labelled: DataFrame, sample: int = 2000, per_language: int = 4
     than to their own are left out, as are clusters with less than
     ``least_share`` of a language.  The driver gets sums and centroids alone.
     """
-    usable = labelled.where(F.col(label).isNotNull() & F.rlike(text, F.lit(HAS_LETTER)))
-    rates = usable.groupBy(F.col(label).alias("language")).agg((sample / F.count(F.lit(1))).alias("rate"))
-    uniform = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
-    chosen = (usable.join(rates, F.col(label) == F.col("language")).where(uniform < F.col("rate"))
-              .select("language", F.col(text).alias("text")))
+    usable = labelled.where(F.col(label).isNotNull() & F.rlike(text, F.lit(HAS_LETTER))).select(
+        F.col(key).alias("id"), F.col(text).alias("text"), F.col(label).alias("language"))
+    rates = saved(usable.groupBy("language").agg((sample / F.count(F.lit(1))).alias("rate")), "language_rates")
+    uniform = F.pmod(F.xxhash64(F.lit("sample"), F.col("id")), F.lit(1 << 30)) / float(1 << 30)
+    chosen = saved(usable.join(rates, "language").where(uniform < F.col("rate")).select("language", "text"),
+                   "language_sample")
 
     def summed(group: pd.DataFrame) -> pd.DataFrame:
         seen, total = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS)

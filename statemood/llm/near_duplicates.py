@@ -158,7 +158,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, similarity: float)
                 sets = [shingles.distinct(text.as_py()).view(np.int64) for text in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))],
                                                  names=["doc_id", "shingles"])
-    involved = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared_docs")
+    involved = saved(pairs.select("a").distinct().union(pairs.select("b").distinct()).distinct()
+                     .withColumnRenamed("a", "doc_id"), "compared_docs")
     sets = saved(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi")
                  .mapInArrow(sets_of, "doc_id bigint, shingles array<bigint>"), "shingle_sets")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
