@@ -180,38 +180,37 @@ def mcse(draws: DataFrame) -> DataFrame:
 def psrf_from_chain_stats(cs: DataFrame, keys: list[str], confidence: float = 0.95) -> DataFrame:
     """Shrink factor from per-chain ``len, mean, var`` rows (chains cut to a common length).
 
-    Implements the corrected factor of Brooks and Gelman (1998): the degrees
-    of freedom of the pooled variance estimate come from the sampling
-    variances of the within- and between-chain terms.
+    The pooled variance is ``V = a * W + b * D``, with W the mean variance within
+    chains and D the variance of the chains' means.  Its own sampling variance
+    gives the degrees of freedom ``d`` of a t distribution, and the factor is
+    ``sqrt((d + 3) / (d + 1) * V / W)`` (Brooks and Gelman, 1998).  If that
+    variance is zero, as for identical chains, ``d`` is infinite.
     """
-    g = cs.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("m"), F.min("len").alias("niter"),
-        F.avg("var").alias("W"), F.var_samp("mean").alias("_vm"), F.avg("mean").alias("_mu"),
-        F.var_samp("var").alias("_vs2"),
-        F.covar_samp("var", F.col("mean") * F.col("mean")).alias("_c2"),
-        F.covar_samp("var", "mean").alias("_c1"))
-    m, n = F.col("m").cast("double"), F.col("niter").cast("double")
-    B = n * F.col("_vm")
-    W = F.col("W")
-    var_w = F.col("_vs2") / m
-    var_b = 2 * B * B / (m - 1)
-    cov_wb = (n / m) * (F.col("_c2") - 2 * F.col("_mu") * F.col("_c1"))
-    V = (n - 1) * W / n + (1 + 1 / m) * B / n
-    var_v = ((n - 1) ** 2 * var_w + (1 + 1 / m) ** 2 * var_b + 2 * (n - 1) * (1 + 1 / m) * cov_wb) / (n * n)
-    df_v = 2 * V * V / var_v
-    df_adj = (df_v + 3) / (df_v + 1)
-    r_fixed = (n - 1) / n
-    r_random = (1 + 1 / m) * (1 / n) * (B / W)
-    w_df = 2 * W * W / var_w
-    ok = (F.col("m") >= 2) & (W > 0)
-    out = g.select(*keys, F.col("m").cast("int").alias("n_chains"), F.col("niter").cast("bigint").alias("n_iter"),
-                   F.when(ok, df_adj).alias("_adj"), F.when(ok, r_fixed).alias("_rf"),
-                   F.when(ok, r_random).alias("_rr"), (m - 1).alias("_bdf"),
-                   F.when(ok, F.when(var_w > 0, w_df).otherwise(F.lit(float("inf")))).alias("_wdf"))
-    q = f_ppf_udf(F.lit((1 + confidence) / 2), F.col("_bdf"), F.col("_wdf"))
-    return out.select(*keys, "n_chains", "n_iter",
-                      F.sqrt(F.col("_adj") * (F.col("_rf") + F.col("_rr"))).alias("psrf"),
-                      F.sqrt(F.col("_adj") * (F.col("_rf") + q * F.col("_rr"))).alias("psrf_upper"))
+    chains = cs.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("double").alias("m"), F.min("len").cast("double").alias("n"),
+        F.avg("var").alias("within"), F.var_samp("mean").alias("between"),
+        F.var_samp("var").alias("spread"), F.avg("mean").alias("centre"),
+        F.covar_samp("var", F.pow("mean", F.lit(2))).alias("with_square"),
+        F.covar_samp("var", "mean").alias("with_mean"))
+    m, n, within, between = (F.col(name) for name in ("m", "n", "within", "between"))
+    a, b = (n - 1) / n, (m + 1) / m
+    within_variance = F.col("spread") / m
+    shared = (F.col("with_square") - 2 * F.col("centre") * F.col("with_mean")) / m
+    variance = (a * a * within_variance + b * b * 2 * F.try_divide(between * between, m - 1) + 2 * a * b * shared)
+    pooled = a * within + b * between
+    freedom = F.try_divide(2 * pooled * pooled, variance)
+    correction = F.coalesce((freedom + 3) / (freedom + 1), F.lit(1.0))
+    usable = (m >= 2) & (within > 0)
+    within_freedom = F.coalesce(F.try_divide(2 * within * within, within_variance), F.lit(float("inf")))
+    parts = chains.select(
+        *keys, m.cast("int").alias("n_chains"), n.cast("bigint").alias("n_iter"),
+        F.when(usable, correction).alias("_correction"), F.when(usable, a).alias("_fixed"),
+        F.when(usable, F.try_divide(b * between, within)).alias("_random"), (m - 1).alias("_between_freedom"),
+        F.when(usable, within_freedom).alias("_within_freedom"))
+    quantile = f_ppf_udf(F.lit((1 + confidence) / 2), F.col("_between_freedom"), F.col("_within_freedom"))
+    factor = lambda weight: F.sqrt(F.col("_correction") * (F.col("_fixed") + weight * F.col("_random")))
+    return parts.select(*keys, "n_chains", "n_iter", factor(F.lit(1.0)).alias("psrf"),
+                        factor(quantile).alias("psrf_upper"))
 
 
 def _cut_to_shortest(draws: DataFrame) -> DataFrame:

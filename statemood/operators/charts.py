@@ -36,7 +36,7 @@ def attach_codes(groups: DataFrame, areas: DataFrame, key: str = "state") -> Dat
 
 def format_signif(x, digits: int = 3):
     """Text of ``x`` rounded to ``digits`` significant digits, without trailing zeros."""
-    return F.regexp_replace(F.regexp_replace(F.format_string("%.15g", signif(x, digits)),
+    return F.regexp_replace(F.regexp_replace(F.format_string("%.20f", signif(x, digits)),
                                              r"(\.\d*?)0+$", "$1"), r"\.$", "")
 
 

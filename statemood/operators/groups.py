@@ -8,13 +8,15 @@ aggregated one-row-per-group tables.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def fold_name(c: Column) -> Column:
-    """Case-fold and trim a name so spellings that differ only in case match."""
-    return F.upper(F.trim(c.cast("string")))
+    """Case-fold a name and trim all white space, so spellings that differ only there match."""
+    return F.upper(F.regexp_replace(c.cast("string"), r"(?U)^\s+|\s+$", ""))
 
 
 def group_means(df: DataFrame, key: str = "state", value: str = "score",
@@ -100,39 +102,62 @@ def seeded_uniform(seed: int, *cols: Column) -> Column:
     return (F.shiftrightunsigned(h, 11).cast("double")) / F.lit(float(1 << 53))
 
 
+COPIES_PER_TASK_ROW = 100_000
+
+
+def numbered_copies(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` with ``_copy``, which numbers equal rows from 1.
+
+    Rows are counted by content and written out again, so the numbers depend on
+    the content alone and not on files or partitions.
+    """
+    block = F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / COPIES_PER_TASK_ROW)))
+    first = F.col("_block") * COPIES_PER_TASK_ROW + 1
+    last = F.least(F.col("_n"), first + COPIES_PER_TASK_ROW - 1)
+    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).withColumn("_block", block)
+            .select(*df.columns, F.explode(F.sequence(first, last)).alias("_copy")))
+
+
 def sample_rows(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows, uniformly without replacement, reproducible per seed.
 
-    Each row gets a seeded random key from its content and its position within
-    its input partition; the ``n`` smallest keys are kept.  ``orderBy().limit()``
-    is planned as a distributed top-k (each task keeps at most ``n`` rows), so
-    no partition and not the driver ever holds more than ``n`` rows per task.
+    Each row gets a random key hashed from the seed, its content and its number
+    among equal rows; the ``n`` smallest keys are kept.  ``orderBy().limit()``
+    is planned as a distributed top-k (each task keeps at most ``n`` rows).
+    """
+    copies = numbered_copies(df)
+    keyed = copies.withColumn("_u", seeded_uniform(seed, *[F.col(c) for c in copies.columns]))
+    return keyed.orderBy("_u", *copies.columns).limit(n).select(*df.columns)
+
+
+def poisson_sum(count: Column, seed: int, *content: Column) -> Column:
+    """How often ``count`` equal rows are drawn together, when each is drawn ``Poisson(1)`` times.
+
+    Up to 30 rows are drawn one by one; more follow the normal distribution with
+    the same mean and variance, to within a few thousandths.
     """
-    keyed = df.withColumn("_rid", F.monotonically_increasing_id())
-    keyed = keyed.withColumn("_u", seeded_uniform(seed, F.col("_rid"), *[F.col(c) for c in df.columns]))
-    return keyed.orderBy("_u", "_rid").limit(n).drop("_u", "_rid")
+    # The chance of at most 0, 1, 2, ... draws of one row.
+    at_most = [sum(math.exp(-1) / math.factorial(i) for i in range(k + 1)) for k in range(12)]
+    one = lambda i: sum((F.when(seeded_uniform(seed, i, *content) >= F.lit(p), 1).otherwise(0) for p in at_most), F.lit(0))
+    few = F.aggregate(F.sequence(F.lit(1), F.least(count, F.lit(30)).cast("int")), F.lit(0), lambda total, i: total + one(i))
+    radius = F.sqrt(-2 * F.log(1 - seeded_uniform(seed, F.lit(-1), *content)))
+    normal = radius * F.cos(2 * math.pi * seeded_uniform(seed, F.lit(-2), *content))
+    return F.when(count <= 30, few).otherwise(F.round(count + normal * F.sqrt(count)))
 
 
 def bootstrap_means(df: DataFrame, key: str = "state", value: str = "score",
                     replicates: int = 200, seed: int = 7) -> DataFrame:
     """Poisson bootstrap of each group's mean: ``key, n, boot_mean, boot_se``.
 
-    Every row is drawn ``Poisson(1)`` times in each replicate (weights derived
-    from a seeded hash of the row, not from ``rand()``), which approximates a
-    resample of size n and needs no per-group collection.  The expansion to
-    rows x replicates is aggregated map-side to one row per (group, replicate)
-    per task before the shuffle.
+    Every row is drawn ``Poisson(1)`` times in each replicate, which approximates
+    a resample of size n.  Equal values of a group are drawn together, so the
+    work is distinct values x replicates, and the result depends on the rows and
+    the seed alone.
     """
-    vals = (df.where(F.col(value).isNotNull()).select(key, value)
-            .withColumn("_rid", F.monotonically_increasing_id()))
     stats = df.groupBy(key).agg(F.count(value).alias("n"))
-    reps = vals.select(key, value, "_rid", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("_b"))
-    u = seeded_uniform(seed, F.col("_rid"), F.col("_b"), F.col(value))
-    # Poisson(1) by inverse CDF: cumulative probabilities e^-1 * sum 1/j!.
-    cdf = [0.36787944117144233, 0.7357588823428847, 0.9196986029286058, 0.9810118431238462,
-           0.9963401531726563, 0.9994058151824183, 0.9999167588507119, 0.9999897508033253,
-           0.9999988747974020, 0.9999998885745217]
-    w = sum((F.when(u >= F.lit(c), 1).otherwise(0) for c in cdf), F.lit(0))
+    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+    reps = counts.withColumn("_b", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+    w = poisson_sum(F.col("_c"), seed, F.col(key), F.col(value), F.col("_b"))
     per_rep = (reps.withColumn("_w", w)
                .groupBy(key, "_b")
                .agg(F.sum(F.col("_w") * F.col(value)).alias("_s"), F.sum("_w").alias("_n"))

@@ -305,6 +305,11 @@ def posterior_student_t(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bayes.student_t_posterior(_scores(spark, tables_dir), KEY, VALUE)
 
 
+def posterior_grid_student_t(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weighted (mu, sigma) grid of each state's Student-t posterior, for plotting and reuse."""
+    return bayes.student_t_grid(_scores(spark, tables_dir), KEY, VALUE)
+
+
 def posterior_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weighted (state, mu, sigma, weight) grid of the normal model."""
     return bayes.normal_grid(_scores(spark, tables_dir), KEY, VALUE)

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,11 +45,11 @@ WATERMARK_DELAY = "6 hours"
 
 def feed_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1,
                 name: str = "tweet_stream") -> DataFrame:
-    """The feed table read as a file stream with its declared schema."""
+    """The feed table, one file or a folder of parts, read as a file stream with its declared schema."""
     return (spark.readStream.schema(SCHEMAS["tweet_stream"])
             .option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .parquet(tables_dir))
+            # A file stream takes a single file only by a pattern.
+            .parquet(f"{tables_dir}/{name}.parque[t]"))
 
 
 def kept_posts(classified: DataFrame, places: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -118,10 +119,19 @@ def live_post_actions(classified: DataFrame, places: DataFrame, lexicon: DataFra
         _track_post, ACTION_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def _latest_batch(spark: SparkSession, path: str, before: int) -> DataFrame | None:
+def _written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None while nothing was written there; other errors are raised."""
     try:
-        t = spark.read.parquet(path)
-    except Exception:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _latest_batch(spark: SparkSession, path: str, before: int) -> DataFrame | None:
+    t = _written(spark, path)
+    if t is None:
         return None
     prev = t.where(F.col("batch") < before).agg(F.max("batch")).first()[0]
     return None if prev is None else t.where(F.col("batch") == prev).drop("batch")
@@ -296,11 +306,8 @@ def _flag_first_delivery(key, batches, state):
 
 
 def _all_batches(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    try:
-        t = spark.read.parquet(path)
-    except Exception:
-        return None
-    return t.where(F.col("batch") < before).drop("batch")
+    t = _written(spark, path)
+    return None if t is None else t.where(F.col("batch") < before).drop("batch")
 
 
 def windows_table(spark: SparkSession, sink: str) -> DataFrame:
