@@ -1,9 +1,9 @@
 """Near-duplicate documents by b-bit MinHash, confirmed on their full sets of word shingles.
 
-1. Each document's distinct shingles give ``BANDS * ROWS`` minima.  Bands of
-   minima are the buckets in which similar documents meet; of each minimum only
-   the low ``BITS`` bits are kept, packed, to estimate a pair's similarity by
-   counting bits.  Documents with equal sets are one class from here on.
+1. Each document's distinct shingles give ``MINIMA`` minima.  Bands of minima
+   are the buckets in which similar documents meet; of each minimum only the low
+   ``BITS`` bits are kept, packed, to estimate a pair's similarity by counting
+   bits.  Documents with equal sets are one class from here on.
 2. In each bucket all members are compared with one leader.  Pairs whose
    estimate is not clearly too low are confirmed on their full sets.
 3. Where a bucket still holds several components, its members are compared with
@@ -28,8 +28,9 @@ from statemood.llm.components import connected_components
 from statemood.llm.scratch import saved
 
 #: Documents with similarity 0.8 miss each other in all bands with probability 8e-6.
-BANDS, ROWS, BITS = 64, 8, 2
-MINIMA = BANDS * ROWS
+BANDS, ROWS = 64, 8
+#: Bits kept of each minimum, and minima in all: more than the bands use, for closer estimates.
+BITS, MINIMA = 2, 2 * BANDS * ROWS
 LONGS = MINIMA // 64
 BLOCK = 2048
 
@@ -82,15 +83,15 @@ def hash_functions() -> tuple[np.ndarray, np.ndarray]:
 def minima(hashes: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
     """For each hash function its smallest value over the set."""
     values, least = (hashes >> np.uint64(32)).astype(np.uint32), np.full(MINIMA, 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(values), 512):
-        np.minimum(least, (values[start:start + 512] * factors + shifts).min(axis=1), out=least)
+    for start in range(0, len(values), 256):
+        np.minimum(least, (values[start:start + 256] * factors + shifts).min(axis=1), out=least)
     return least
 
 
 def band_keys(least: np.ndarray) -> np.ndarray:
     """One 64-bit key per band, from its minima and its number."""
     factors = np.random.default_rng(3).integers(1, 2**63, ROWS, dtype=np.uint64) | np.uint64(1)
-    keys = (least.reshape(BANDS, ROWS).astype(np.uint64) * factors).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)
+    keys = (least[:BANDS * ROWS].reshape(BANDS, ROWS).astype(np.uint64) * factors).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)
     keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     return (keys ^ (keys >> np.uint64(32))).view(np.int64)
 
