@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from statemood.operators import bayes, charts, distribution, factors, groups, inference
 from statemood.operators.order_stats import hdi, quantile_columns
-from statemood.session import fresh_path
+from statemood.session import fresh_path, scratch_root
 from statemood.sources.csv_io import SCORE_SCHEMA, read_scores, write_scores
 from statemood.sources.tables import FACTOR_COLUMNS, read_table
 
@@ -256,7 +256,9 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explain_state_happiness(spark: SparkSession, tables_dir: str, seed: int = 2024) -> DataFrame:
     """Correlations of mean score and factors after imputing missing factor cells."""
-    rows = _state_factor_rows(spark, tables_dir).select("code", "avg_score", *FACTOR_COLUMNS)
+    scratch_root(spark)
+    # One row per state from here on: imputing must not read the scores again.
+    rows = _state_factor_rows(spark, tables_dir).select("code", "avg_score", *FACTOR_COLUMNS).checkpoint()
     filled = factors.impute_pmm(rows.select("code", *FACTOR_COLUMNS), "code", FACTOR_COLUMNS, seed=seed)
     full = filled.join(rows.select("code", "avg_score"), "code")
     n = full.count()
