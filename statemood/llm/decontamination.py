@@ -38,10 +38,11 @@ def qgram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
     return hashes * np.uint64(0xD6E8FEB86659FD93)
 
 
-def align(passage: np.ndarray, text: np.ndarray, low: int, width: int) -> tuple[int, int]:
+def align(passage: np.ndarray, text: np.ndarray, low: int, width: int, most: int) -> tuple[int, int]:
     """Fewest edits that turn ``passage`` into a part of ``text``, and where this part ends.
 
-    Only diagonals from ``low`` on, ``width`` of them, are looked at.
+    Only diagonals from ``low`` on, ``width`` of them, are looked at.  It ends
+    early once all of them need more than ``most`` edits.
     """
     outside = np.uint32(0xFFFFFFFF)
     padded = np.concatenate([np.full(max(0, -low), outside), text[max(0, low):],
@@ -52,6 +53,8 @@ def align(passage: np.ndarray, text: np.ndarray, low: int, width: int) -> tuple[
         with_deletion = np.append(costs[1:], len(passage)) + 1
         best = np.minimum(costs + (padded[i:i + width] != code), with_deletion)
         costs = np.minimum.accumulate(best - steps) + steps
+        if i % 8 == 7 and costs.min() > most:
+            break
     at = int(np.argmin(costs))
     return int(costs[at]), low + at + len(passage)
 
@@ -108,9 +111,14 @@ class PassageIndex:
             if item in found and found[item][0] == 0:
                 continue
             low, width = low - budget, 4 * budget + 2
-            edits, end = align(passage, codes, low, width)
+            first = max(low, 0)
+            at = codes[first:low + width + len(passage)].tobytes().find(passage.tobytes())
+            if at >= 0 and at % 4 == 0:
+                found[item] = 0, first + at // 4, first + at // 4 + len(passage)
+                continue
+            edits, end = align(passage, codes, low, width, budget)
             if edits <= budget and (item not in found or edits < found[item][0]):
-                back = align(passage[::-1], codes[:end][::-1], -budget, 2 * budget + 1)[1]
+                back = align(passage[::-1], codes[:end][::-1], -budget, 2 * budget + 1, budget)[1]
                 found[item] = edits, end - back, end
         return [{"item_id": self.items[item][0], "start": start, "end": end, "edits": edits}
                 for item, (edits, start, end) in sorted(found.items())]
