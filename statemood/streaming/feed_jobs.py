@@ -6,32 +6,28 @@ is written to its own ``batch=<id>`` folder (overwritten on a replay, so a
 retried batch is never counted twice), and the result does not depend on how
 the feed is cut into batches.
 
-* Live posts (``live_posts_stream``): kept posts and delete notices become
-  events keyed by post id; ``applyInPandasWithState`` holds one small state
-  per id (first delivery, deleted flag) and emits ``upsert`` when a post
-  becomes live and ``remove`` when a delete names a live post -- whichever
-  arrives first.  A ``foreachBatch`` sink appends the actions and folds their
-  deltas into per-state running totals, so updating the state table costs
-  O(states) per batch.
+* Tracked posts (``tracked_posts``): one streaming aggregate per post id holds
+  its first delivery and when it was first posted and first deleted, by the
+  time of the micro-batch, which Spark keeps when it repeats a batch.  Comparing
+  these with the batch's own time tells what a batch changed.
+* Live posts (``live_posts_stream``): each batch appends ``upsert`` for posts
+  that became live and ``remove`` for live posts that a delete named, and folds
+  both into per-state running totals, so a batch costs no look at older posts.
 * Hourly windows (``windowed_sentiment_stream``): a post counts when its
   ``created_at`` is no more than the watermark delay behind the largest
   ``created_at`` of all earlier lines.  That running maximum is computed
   exactly per line, in parallel over offset-range buckets, and carried across
-  batches in a one-row table; the first delivery of each post id is marked
-  by a keyed state (``applyInPandasWithState``), not by re-reading history.
+  batches in a one-row table.  A batch writes only what it adds to the windows,
+  and those windows whose end the watermark has passed since the last one.
 * Quarantine (``quarantine_stream``): unparsable lines appended to a Parquet
   file sink (exactly-once) while the stream keeps running.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from statemood.operators.geo import nearest_place
 from statemood.operators.posts import has_text
@@ -62,61 +58,29 @@ def kept_posts(classified: DataFrame, places: DataFrame, lexicon: DataFrame) ->
                                            F.upper("admin1").alias("state"), "score")
 
 
-# ------------------------------------------------------------ live posts
+# ------------------------------------------------------------ tracked posts
+
+def tracked_posts(classified: DataFrame, places: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per post id named by a batch: its first delivery, and when it was posted and deleted.
 
-ACTION_SCHEMA = T.StructType([
-    T.StructField("tweet_id", T.LongType()), T.StructField("action", T.StringType()),
-    T.StructField("offset", T.LongType()), T.StructField("created_at", T.TimestampType()),
-    T.StructField("state", T.StringType()), T.StructField("score", T.DoubleType()),
-])
-_STATE_SCHEMA = T.StructType([
-    T.StructField("offset", T.LongType()), T.StructField("created_at", T.TimestampType()),
-    T.StructField("state", T.StringType()), T.StructField("score", T.DoubleType()),
-    T.StructField("has_post", T.BooleanType()), T.StructField("deleted", T.BooleanType()),
-    T.StructField("emitted", T.BooleanType()), T.StructField("removed", T.BooleanType()),
-])
-
-
-def _track_post(key, batches, state):
-    """Per post id: remember the first delivery and deletes; emit upsert/remove actions."""
-    rows = _one_frame(batches)
-    if state.exists:
-        offset, created_at, st, score, has_post, deleted, emitted, removed = state.get
-    else:
-        offset, created_at, st, score, has_post, deleted, emitted, removed = (
-            None, None, None, None, False, False, False, False)
-    ev = rows["ev"].to_numpy()
-    if (ev == "delete").any():
-        deleted = True
-    is_post = ev == "post"
-    if is_post.any():
-        offs = np.where(is_post, rows["offset"].to_numpy(), np.iinfo(np.int64).max)
-        i = int(np.argmin(offs))
-        if not has_post or int(offs[i]) < offset:
-            offset, created_at = int(offs[i]), rows["created_at"].iloc[i]
-            st, score, has_post = rows["state"].iloc[i], float(rows["score"].iloc[i]), True
-    out = []
-    if has_post and not deleted and not emitted:
-        out.append((key[0], "upsert", offset, created_at, st, score))
-        emitted = True
-    if deleted and emitted and not removed:
-        out.append((key[0], "remove", offset, created_at, st, score))
-        removed = True
-    state.update((offset, created_at, st, score, has_post, deleted, emitted, removed))
-    yield pd.DataFrame(out, columns=[f.name for f in ACTION_SCHEMA.fields])
-
-
-def live_post_actions(classified: DataFrame, places: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Streaming upsert/remove actions per post id (append mode)."""
-    kept = kept_posts(classified, places, lexicon).withColumn("ev", F.lit("post"))
-    dels = (classified.where(F.col("kind") == "delete")
-            .select("offset", F.col("deleted_id").alias("tweet_id"),
-                    F.lit(None).cast("timestamp").alias("created_at"),
-                    F.lit(None).cast("string").alias("state"), F.lit(None).cast("double").alias("score"),
-                    F.lit("delete").alias("ev")))
-    events = kept.select("offset", "tweet_id", "created_at", "state", "score", "ev").unionByName(dels)
-    return events.groupBy("tweet_id").applyInPandasWithState(
-        _track_post, ACTION_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    For a stream in update mode.  ``offset``, ``created_at``, ``state`` and
+    ``score`` are those of the first delivery; ``posted`` is the time of the
+    first batch that held the post with text and a place in the US, ``deleted``
+    that of the first delete notice and ``now`` that of the latest batch.
+    """
+    named = classified.where(F.col("kind").isin("post", "delete"))
+    located = score_texts(nearest_place(named, places), lexicon)
+    is_post = F.col("kind") == "post"
+    events = located.select(
+        F.when(is_post, F.col("tweet_id")).otherwise(F.col("deleted_id")).alias("tweet_id"),
+        is_post.alias("is_post"), F.coalesce(is_post & has_text() & (F.col("cc") == "US"), F.lit(False)).alias("kept"),
+        F.struct("offset", "created_at", F.upper("admin1").alias("state"), "score").alias("post"),
+        F.current_timestamp().alias("time"))
+    first = F.min_by("post", F.when(F.col("is_post"), F.struct(~F.col("kept"), F.col("post.offset"))))
+    return events.groupBy("tweet_id").agg(
+        first.alias("post"), F.min(F.when(F.col("kept"), F.col("time"))).alias("posted"),
+        F.min(F.when(~F.col("is_post"), F.col("time"))).alias("deleted"), F.max("time").alias("now"),
+    ).select("tweet_id", "post.*", "posted", "deleted", "now")
 
 
 def _written(spark: SparkSession, path: str) -> DataFrame | None:
@@ -141,35 +105,40 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
+def _run_to_end(changes: DataFrame, sink_batch, sink: str) -> None:
+    """Pass every batch of changes to ``sink_batch`` until the available feed ends."""
+    (changes.writeStream.outputMode("update").foreachBatch(sink_batch)
+     .option("checkpointLocation", f"{sink}/_checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+# ------------------------------------------------------------ live posts
+
 def live_posts_stream(spark: SparkSession, tables_dir: str, sink: str | None = None,
                       files_per_batch: int = 1) -> str:
     """Run the live-post job to the end of the available feed; returns the sink folder."""
     sink = sink or fresh_path(spark, "live_posts")
-    places = read_table(spark, tables_dir, "places")
-    lexicon = read_table(spark, tables_dir, "lexicon")
-    classified = classify_lines(feed_stream(spark, tables_dir, files_per_batch))
-    actions = live_post_actions(classified, places, lexicon)
+    tracked = tracked_posts(classify_lines(feed_stream(spark, tables_dir, files_per_batch)),
+                            read_table(spark, tables_dir, "places"), read_table(spark, tables_dir, "lexicon"))
+    was_live = (F.col("posted") < F.col("now")) & (F.col("deleted").isNull() | (F.col("deleted") == F.col("now")))
+    action = (F.when(F.col("deleted").isNull() & (F.col("posted") == F.col("now")), "upsert")
+              .when((F.col("deleted") == F.col("now")) & was_live, "remove"))
 
     def sink_batch(batch: DataFrame, batch_id: int) -> None:
-        # Several writes read the batch: keep it rather than re-run the stateful step.
-        batch = batch.persist()
-        _write_batch(batch, f"{sink}/actions", batch_id)
+        changes = batch.withColumn("action", action).where(F.col("action").isNotNull())
+        _write_batch(changes.select("tweet_id", "action", "offset", "created_at", "state", "score"),
+                     f"{sink}/actions", batch_id)
         sign = F.when(F.col("action") == "upsert", 1).otherwise(-1)
-        delta = batch.groupBy("state").agg(F.sum(sign * F.col("score")).alias("sum_score"),
-                                           F.sum(sign).cast("bigint").alias("n"))
+        delta = spark.read.parquet(f"{sink}/actions/batch={batch_id}").groupBy("state").agg(
+            F.sum(sign * F.col("score")).alias("sum_score"), F.sum(sign).cast("bigint").alias("n"))
         prev = _latest_batch(spark, f"{sink}/state_totals", batch_id)
         totals = delta if prev is None else prev.unionByName(delta)
         totals = totals.groupBy("state").agg(F.sum("sum_score").alias("sum_score"),
                                              F.sum("n").cast("bigint").alias("n"))
         _write_batch(totals, f"{sink}/state_totals", batch_id)
-        batch.unpersist()
-
-    q = (actions.writeStream.foreachBatch(sink_batch)
-         .option("checkpointLocation", f"{sink}/_checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    qq = quarantine_stream(spark, tables_dir, f"{sink}/quarantine", files_per_batch)
-    qq.awaitTermination()
+
+    _run_to_end(tracked, sink_batch, sink)
+    quarantine_stream(spark, tables_dir, f"{sink}/quarantine", files_per_batch).awaitTermination()
     return sink
 
 
@@ -221,97 +190,59 @@ def _exclusive_prefix_max(df: DataFrame, order: str, value: str, buckets: int =
 
 def windowed_sentiment_stream(spark: SparkSession, tables_dir: str, sink: str | None = None,
                               files_per_batch: int = 1, delay: str = WATERMARK_DELAY) -> str:
-    """Hourly (window, state) counts and means with late posts dropped; returns the sink."""
+    """Hourly (window, state) counts and means with late posts dropped; returns the sink.
+
+    Under the sink, ``windows`` holds what each batch added, ``emitted`` every
+    window once the watermark has passed its end, and ``dropped_late`` the
+    number of late posts per hour.
+    """
     sink = sink or fresh_path(spark, "hourly_sentiment")
-    places = read_table(spark, tables_dir, "places")
-    lexicon = read_table(spark, tables_dir, "lexicon")
-    classified = classify_lines(feed_stream(spark, tables_dir, files_per_batch))
-    lines = classified.where(F.col("kind") == "post").select(
-        "offset", "tweet_id", "created_at", "text", "lat", "lon")
-    flagged = lines.groupBy("tweet_id").applyInPandasWithState(
-        _flag_first_delivery, _FLAGGED_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    tracked = tracked_posts(classify_lines(feed_stream(spark, tables_dir, files_per_batch)),
+                            read_table(spark, tables_dir, "places"), read_table(spark, tables_dir, "lexicon"))
+    wait = F.expr(f"INTERVAL {delay}")
 
     def sink_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        _write_batch(batch.where(F.col("created_at").isNotNull()), f"{sink}/posts", batch_id)
+        posts = spark.read.parquet(f"{sink}/posts/batch={batch_id}")
         carried = _latest_batch(spark, f"{sink}/max_seen", batch_id)
-        carried_max = carried.first()["m"] if carried is not None else None
-        marked = _exclusive_prefix_max(batch.where(F.col("created_at").isNotNull()), "offset", "created_at")
-        marked = marked.withColumn("_prev_max", F.greatest(
-            F.col("_prev_max"), F.lit(carried_max).cast("timestamp")))
-        late = F.col("created_at") < F.col("_prev_max") - F.expr(f"INTERVAL {delay}")
-        marked = marked.withColumn("late", F.coalesce(late, F.lit(False)))
-        kept = marked.where(F.col("first") & has_text() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
-        located = nearest_place(kept, places).where(F.col("cc") == "US")
-        scored = score_texts(located, lexicon).select("tweet_id", "created_at", "late",
-                                                     F.upper("admin1").alias("state"), "score")
-        scored = scored.persist()
+        before = None if carried is None else carried.first()["m"]
+        # A post delivered again brings its first offset and time, which change no maximum.
+        marked = _exclusive_prefix_max(posts, "offset", "created_at")
+        seen = F.greatest(F.col("_prev_max"), F.lit(before).cast("timestamp"))
+        scored = (marked.withColumn("late", F.coalesce(F.col("created_at") < seen - wait, F.lit(False)))
+                  .where(F.col("posted") == F.col("now")))
         hour = F.date_trunc("hour", F.col("created_at"))
-        counted = scored.where(~F.col("late")).groupBy(hour.alias("window_start"), "state").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("score").alias("sum_score"))
-        prev = _latest_batch(spark, f"{sink}/windows", batch_id)
-        win = counted if prev is None else prev.unionByName(counted)
-        win = win.groupBy("window_start", "state").agg(F.sum("n").cast("bigint").alias("n"),
-                                                      F.sum("sum_score").alias("sum_score"))
-        _write_batch(win, f"{sink}/windows", batch_id)
-        dropped = scored.where(F.col("late")).groupBy(hour.alias("hour")).agg(
-            F.count(F.lit(1)).cast("bigint").alias("dropped"))
-        _write_batch(dropped, f"{sink}/dropped_late", batch_id)
-        new_max = batch.agg(F.max("created_at").alias("m")).first()["m"]
-        top = max([m for m in (carried_max, new_max) if m is not None], default=None)
-        mx = spark.createDataFrame([(top,)], "m timestamp")
-        _write_batch(mx, f"{sink}/max_seen", batch_id)
-        # Windows whose end the watermark has passed are final: emit them once.
+        _write_batch(scored.groupBy(hour.alias("window_start"), "state").agg(
+            F.count_if(~F.col("late")).alias("n"), F.sum(F.when(~F.col("late"), F.col("score"))).alias("sum_score"),
+            F.count_if("late").alias("late")), f"{sink}/hours", batch_id)
+        hours = spark.read.parquet(f"{sink}/hours/batch={batch_id}")
+        _write_batch(hours.where("n > 0").drop("late"), f"{sink}/windows", batch_id)
+        _write_batch(hours.where("late > 0").groupBy(F.col("window_start").alias("hour")).agg(
+            F.sum("late").alias("dropped")), f"{sink}/dropped_late", batch_id)
+        top = posts.agg(F.greatest(F.max("created_at"), F.lit(before).cast("timestamp")).alias("m"))
+        _write_batch(top, f"{sink}/max_seen", batch_id)
+        top = spark.read.parquet(f"{sink}/max_seen/batch={batch_id}").first()["m"]
         if top is not None:
-            final = (spark.read.parquet(f"{sink}/windows/batch={batch_id}")
-                     .where(F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-                            <= F.lit(top).cast("timestamp") - F.expr(f"INTERVAL {delay}")))
-            done = _all_batches(spark, f"{sink}/emitted", batch_id)
-            if done is not None:
-                final = final.join(done.select("window_start", "state"), ["window_start", "state"], "left_anti")
-            _write_batch(final, f"{sink}/emitted", batch_id)
-        scored.unpersist()
-        batch.unpersist()
-
-    q = (flagged.writeStream.foreachBatch(sink_batch)
-         .option("checkpointLocation", f"{sink}/_checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+            end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+            passed = end <= F.lit(top).cast("timestamp") - wait
+            if before is not None:
+                passed &= end > F.lit(before).cast("timestamp") - wait
+            so_far = spark.read.parquet(f"{sink}/windows").where(F.col("batch") <= batch_id)
+            _write_batch(_summed_windows(so_far.where(passed)), f"{sink}/emitted", batch_id)
+
+    _run_to_end(tracked, sink_batch, sink)
     return sink
 
 
-_FLAGGED_SCHEMA = T.StructType([
-    T.StructField("offset", T.LongType()), T.StructField("tweet_id", T.LongType()),
-    T.StructField("created_at", T.TimestampType()), T.StructField("text", T.StringType()),
-    T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType()),
-    T.StructField("first", T.BooleanType()),
-])
-_SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
-_FLAGGED_COLUMNS = [f.name for f in _FLAGGED_SCHEMA.fields]
-
-
-def _one_frame(batches) -> pd.DataFrame:
-    chunks = list(batches)
-    return chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-
-
-def _flag_first_delivery(key, batches, state):
-    """Pass every delivery on, flagging the first (lowest offset) one per post id."""
-    rows = _one_frame(batches)
-    first = np.zeros(len(rows), dtype=bool)
-    if len(rows) and not (state.exists and state.get[0]):
-        first[int(np.argmin(rows["offset"].to_numpy()))] = True
-        state.update((True,))
-    rows = rows.assign(first=first)
-    yield rows[_FLAGGED_COLUMNS]
-
-
-def _all_batches(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    t = _written(spark, path)
-    return None if t is None else t.where(F.col("batch") < before).drop("batch")
+def _summed_windows(added: DataFrame) -> DataFrame:
+    """``window_start, state, n, avg_score`` from what batches added."""
+    return added.groupBy("window_start", "state").agg(
+        F.sum("n").cast("bigint").alias("n"), (F.sum("sum_score") / F.sum("n")).alias("avg_score"))
 
 
 def windows_table(spark: SparkSession, sink: str) -> DataFrame:
-    latest = _latest_batch(spark, f"{sink}/windows", 1 << 62)
-    if latest is None:
+    """All hourly windows so far: ``window_start, state, n, avg_score``."""
+    added = _written(spark, f"{sink}/windows")
+    if added is None:
         return spark.createDataFrame([], "window_start timestamp, state string, n bigint, avg_score double")
-    return latest.select("window_start", "state", "n", (F.col("sum_score") / F.col("n")).alias("avg_score"))
+    return _summed_windows(added)
