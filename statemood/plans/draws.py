@@ -13,6 +13,8 @@ from statemood.functions.formatting import percent_label, round_half_away, signi
 from statemood.operators import chains, distribution
 from statemood.operators.chains import CHAIN, FIT
 from statemood.operators.order_stats import hdi as hdi_op
+from statemood.operators.order_stats import value_runs
+from statemood.session import saved
 from statemood.sources.tables import read_table
 
 
@@ -107,10 +109,11 @@ def rope_shares(spark: SparkSession, tables_dir: str, rope_low: float = -0.01,
 def posterior_summary(spark: SparkSession, tables_dir: str, cred_mass: float = 0.95,
                       comp_val: float | None = None, rope: tuple[float, float] | None = None) -> DataFrame:
     """The fourteen-field summary record per fit and parameter; unrequested fields NULL."""
-    d = _draws(spark, tables_dir)
+    d = saved(_draws(spark, tables_dir), "draws")
+    runs = saved(value_runs(d, FIT, "value"), "ranked_draws")
     ess = chains.pooled_ess(d)
-    ct = distribution.central_tendency(d, FIT, "value").select(*FIT, "mean", "median", "mode")
-    h = hdi_op(d, FIT, "value", cred_mass).select(*FIT, "hdi_low", "hdi_high")
+    ct = distribution.central_tendency(d, FIT, "value", runs=runs).select(*FIT, "mean", "median", "mode")
+    h = hdi_op(d, FIT, "value", cred_mass, runs=runs).select(*FIT, "hdi_low", "hdi_high")
     out = ess.join(ct, FIT).join(h, FIT).withColumn("hdi_mass", F.lit(float(cred_mass)))
     null = F.lit(None).cast("double")
     if comp_val is not None:
@@ -135,7 +138,7 @@ def posterior_summary(spark: SparkSession, tables_dir: str, cred_mass: float = 0
 
 def chain_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convergence report: shrink factor, ESS, MCSE, chain count, mean chain HDI limit."""
-    d = _draws(spark, tables_dir)
+    d = saved(_draws(spark, tables_dir), "draws")
     counts = d.groupBy(*FIT).agg(F.count_distinct("chain").cast("int").alias("n_chains"),
                                  F.count(F.lit(1)).cast("bigint").alias("n_draws"))
     psrf = chains.gelman_rubin(d).select(*FIT, "psrf")
