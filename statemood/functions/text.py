@@ -1,7 +1,7 @@
 """Text normalisation and tokenisation as Column expressions.
 
-Unicode NFKC has no Spark SQL built-in, so it runs as an Arrow-batched pandas
-UDF (one vectorised call per batch, never per row).  Everything after it --
+Unicode NFKC has no Spark SQL built-in, so texts with characters beyond ASCII go
+through an Arrow-batched pandas UDF; ASCII texts only need ``lower``.  Everything after it --
 splitting, stripping punctuation, lexicon lookups -- stays JVM-side in
 higher-order array functions so it is code-generated with the rest of the
 stage.
@@ -16,9 +16,14 @@ from pyspark.sql import types as T
 
 
 @F.pandas_udf(T.StringType())
-def nfkc_lower(text: pd.Series) -> pd.Series:
+def _unicode_nfkc_lower(text: pd.Series) -> pd.Series:
+    return text.astype("object").str.normalize("NFKC").str.lower() if text.notna().any() else text
+
+
+def nfkc_lower(text: Column) -> Column:
     """NFKC-normalise, then lower-case (Python's full Unicode case mapping)."""
-    return text.str.normalize("NFKC").str.lower()
+    beyond_ascii = F.octet_length(text) > F.char_length(text)
+    return F.coalesce(_unicode_nfkc_lower(F.when(beyond_ascii, text)), F.lower(text))
 
 
 # Characters kept at the ends of a token: letters, digits and the apostrophe.
