@@ -208,6 +208,28 @@ def test_windowed_matches_per_line_rule(spark, medium):
             assert got[k].avg_score == pytest.approx(sum(v) / len(v))
 
 
+def test_windows_are_emitted_once_and_late_posts_counted(spark, small):
+    from statemood.streaming import feed_jobs as fj
+    src, stream = _split_feed(spark, small, 3)
+    orig = fj.feed_stream
+    fj.feed_stream = stream
+    try:
+        sink = fj.windowed_sentiment_stream(spark, src)
+    finally:
+        fj.feed_stream = orig
+    windows = {(r.window_start, r.state): r.n for r in fj.windows_table(spark, sink).collect()}
+    emitted = spark.read.parquet(f"{sink}/emitted").collect()
+    assert len({(r.window_start, r.state) for r in emitted}) == len(emitted) > 0
+    assert all(windows[r.window_start, r.state] == r.n for r in emitted)
+    top = spark.read.parquet(f"{sink}/max_seen").agg(F.max("m")).first()[0]
+    final = {k for k in windows if (top - k[0]).total_seconds() >= 7 * 3600}
+    assert {(r.window_start, r.state) for r in emitted} == final
+    c = feed.classify_lines(read_table(spark, small, "tweet_stream"))
+    kept = fj.kept_posts(c, read_table(spark, small, "places"), read_table(spark, small, "lexicon"))
+    dropped = spark.read.parquet(f"{sink}/dropped_late").agg(F.sum("dropped")).first()[0] or 0
+    assert sum(windows.values()) + dropped == kept.select("tweet_id").distinct().count()
+
+
 def test_gelman_prefixes_match_direct_windows(spark, medium):
     from statemood.operators import chains
     d = chains.dedupe_draws(read_table(spark, medium, "mcmc_draws"))
