@@ -83,3 +83,22 @@ def test_chain_diagnostics_consistent(spark, medium):
         lims = [x for h in hd if (h.fit_id, h.param) == k for x in (h.hdi_low, h.hdi_high)]
         if r.hdi_mean is not None:
             assert r.hdi_mean == pytest.approx(sum(lims) / len(lims))
+
+
+def test_posterior_summary_agrees_with_single_statistics(spark, small):
+    summary = {(r.fit_id, r.param): r for r in jobs.posterior_summary(spark, small, comp_val=0.0).collect()}
+    ranges = {(r.fit_id, r.param): r for r in jobs.hdi(spark, small).collect()}
+    assert summary and set(summary) == set(ranges)
+    for key, values in _pooled(spark, small).items():
+        r = summary[key]
+        assert (r.hdi_low, r.hdi_high) == (ranges[key].hdi_low, ranges[key].hdi_high)
+        assert [r.mean, r.median] == pytest.approx([np.mean(values), np.median(values)])
+        assert r.p_gt_comp_val == pytest.approx(np.mean(np.array(values) > 0))
+        assert r.rope_low is None and r.p_in_rope is None
+
+
+def _pooled(spark, tables_dir):
+    pooled = {}
+    for (fit, param, _), values in _chains(spark, tables_dir).items():
+        pooled.setdefault((fit, param), []).extend(values)
+    return pooled
