@@ -22,7 +22,7 @@ from statemood.session import fresh_path
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
-HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+HELD_OUT = "pmod(crc32(cast(cast(doc_id as string) as binary)), 4) = 2"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,8 +50,8 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
     docs = table(spark, tables_dir, "documents")
-    model = languages.fit_centroids(docs.where(~HELD_OUT).select("doc_id", "text", "lang"))
-    return (docs.select("doc_id", HELD_OUT.alias("held_out"),
+    model = languages.fit_centroids(docs.where(~F.expr(HELD_OUT)).select("doc_id", "text", "lang"))
+    return (docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"),
                         languages.identify_language(F.col("text"), model).alias("found"))
             .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.accepted"))
 
