@@ -44,12 +44,6 @@ def rank_asc(df: DataFrame, value: str, key: str, rank_col: str = "order") -> Da
     return df.withColumn(rank_col, F.row_number().over(w))
 
 
-def sort_groups(df: DataFrame, by: str, descending: bool = False) -> DataFrame:
-    """Sort by a number or name, either direction, NULLs last."""
-    c = F.col(by)
-    return df.orderBy(c.desc_nulls_last() if descending else c.asc_nulls_last())
-
-
 def happiest(df: DataFrame, key: str = "state", value: str = "score") -> DataFrame:
     """``key, avg_score, n, n_scored, rank`` with rank 1 for the highest mean."""
     return rank_desc(group_means(df, key, value), "avg_score", key)

@@ -189,8 +189,3 @@ def positions(df: DataFrame, keys: list[str], order: str, buckets: int | None =
     if not keys:
         return df.join(ranked.drop(_ALL), order)
     return df.join(ranked, list(keys) + [order])
-
-
-def interp(lo: Column, hi: Column, frac: Column) -> Column:
-    """Linear interpolation between two order statistics."""
-    return lo + frac * (hi - lo)

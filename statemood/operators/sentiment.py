@@ -16,11 +16,10 @@ Rules, per post:
 * a piece ending in ``!`` multiplies its value by 1.25 (clamped);
 * the post's score is the mean over its scored tokens, 0.0 when none.
 
-The lexicon is a small dimension table.  It is reduced to one row per word
-in Spark and, when it has at most ``literal_limit`` words, embedded in the
-plan as literal maps, so scoring is a narrow, code-generated projection with
-no join and no shuffle.  A larger lexicon is turned into a single row of maps
-and attached with a broadcast join instead.
+The lexicon is reduced to one row per word in Spark.  With at most
+``literal_limit`` words it becomes part of the plan, so scoring is a narrow
+projection with no join and no shuffle.  A larger one is joined with the words
+of the distinct texts, by whatever join its size allows.
 """
 
 from __future__ import annotations
@@ -51,22 +50,17 @@ def lexicon_by_word(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _tokens(normalised: Column, is_word) -> Column:
-    """Array of (token, piece ends with '!') for one normalised text."""
-    return F.filter(
-        F.transform(split_pieces(normalised), lambda p: F.struct(
-            F.when(is_word(p), p).otherwise(strip_edges(p)).alias("t"),
-            p.endswith("!").alias("bang"))),
-        lambda x: x["t"] != F.lit(""))
+def _token(piece: Column, known: Column) -> Column:
+    """A piece as looked up in the lexicon, with whether it ends in ``!``."""
+    return F.struct(F.when(known, piece).otherwise(strip_edges(piece)).alias("t"), piece.endswith("!").alias("bang"))
 
 
-def _score_expr(text: Column, tokens: Column, polarity, intensity,
-                negations: tuple[str, ...]) -> tuple[Column, Column]:
-    """(text, struct of match count and sum) from a token column and word lookups."""
+def _matches(tokens: Column, polarity, intensity, negations: tuple[str, ...]) -> Column:
+    """The scored tokens, each with its final value, given lookups that take a token."""
 
     def value(x: Column, i: Column) -> Column:
-        p = polarity(x["t"])
-        mod = intensity(F.get(tokens, i - 1)["t"])
+        p = polarity(x)
+        mod = intensity(F.get(tokens, i - 1))
         neg_at = F.when(mod.isNull(), i - 1).otherwise(i - 2)
         negated = F.coalesce(F.get(tokens, neg_at)["t"].isin(list(negations)), F.lit(False))
         base = (F.when(mod.isNull() & negated, p * NEGATION_FACTOR)
@@ -76,19 +70,8 @@ def _score_expr(text: Column, tokens: Column, polarity, intensity,
         return F.when(p.isNull(), F.lit(None).cast("double")).when(
             x["bang"], _clamp(base * EXCLAMATION_BOOST)).otherwise(base)
 
-    scored = F.filter(F.transform(tokens, value), lambda v: v.isNotNull())
-    # One struct holds the match count and the sum, so the token scan runs once.
-    stats = F.aggregate(scored, F.struct(F.lit(0).alias("n"), F.lit(0.0).alias("s")),
-                        lambda acc, v: F.struct((acc["n"] + 1).alias("n"), (acc["s"] + v).alias("s")))
-    return text, stats
-
-
-def _finish(text: Column, stats: Column) -> tuple[Column, Column]:
-    n, total = stats["n"], stats["s"]
-    score = F.when(text.isNull(), F.lit(None).cast("double")).when(
-        n == 0, F.lit(0.0)).otherwise(total / n)
-    matched = F.when(text.isNull(), F.lit(None).cast("int")).otherwise(n)
-    return score, matched
+    valued = F.transform(tokens, lambda x, i: F.struct(x["t"].alias("word"), value(x, i).alias("value")))
+    return F.filter(valued, lambda v: v["value"].isNotNull())
 
 
 def _literal_lookups(rows):
@@ -115,40 +98,55 @@ def _literal_lookups(rows):
     return lookup(pol), lookup(inten), is_word
 
 
+def _joined_matches(df: DataFrame, by_word: DataFrame, text_col: str, negations: tuple[str, ...]) -> DataFrame:
+    """Add ``_matches`` by joining the words of the distinct texts with the lexicon."""
+    pieces = (df.select(F.col(text_col).alias("_text")).where("_text is not null").distinct()
+              .withColumn("_norm", nfkc_lower(F.col("_text")))
+              .select("_text", F.posexplode(split_pieces(F.col("_norm"))).alias("at", "piece")))
+    words = by_word.select(F.col("word").alias("piece"), F.lit(True).alias("known"))
+    tokens = (pieces.join(words, "piece", "left")
+              .select("_text", "at", _token(F.col("piece"), F.col("known")).alias("token"))
+              .select("_text", "at", "token.*").where("t <> ''")
+              .join(by_word.withColumnRenamed("word", "t"), "t", "left"))
+    texts = tokens.groupBy("_text").agg(F.array_sort(F.collect_list(
+        F.struct("at", "t", "bang", "polarity", "intensity"))).alias("_tok"))
+    matches = _matches(F.col("_tok"), lambda x: x["polarity"], lambda x: x["intensity"], negations)
+    return (df.join(texts.select("_text", matches.alias("_matches")), F.col(text_col) == F.col("_text"), "left")
+            .withColumn("_matches", F.coalesce("_matches", F.expr("cast(array() as array<struct<word:string,value:double>>)")))
+            .drop("_text"))
+
+
 def score_texts(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
                 score_col: str = "score", matched_col: str = "n_matched",
                 negations: tuple[str, ...] = NEGATIONS,
-                literal_limit: int = LITERAL_LIMIT) -> DataFrame:
-    """Append ``score`` (mean polarity, 0.0 without matches) and ``n_matched``."""
+                literal_limit: int = LITERAL_LIMIT, matches_col: str | None = None) -> DataFrame:
+    """Append ``score`` (mean polarity, 0.0 without matches) and ``n_matched``.
+
+    ``matches_col`` names a further column for the scored tokens, each a
+    ``word`` of the lexicon with its final ``value``.  A stream needs a lexicon
+    of at most ``literal_limit`` words.
+    """
     by_word = lexicon_by_word(lexicon.where(F.col("word").isNotNull()))
     rows = by_word.limit(literal_limit + 1).collect()
     if len(rows) <= literal_limit:
         pol, inten, is_word = _literal_lookups(rows)
         # The NFKC step is a pandas UDF, which may not sit inside a lambda, so the
         # normalised text and its tokens are materialised as columns first.
-        staged = (df.withColumn("_norm", nfkc_lower(F.col(text_col)))
-                  .withColumn("_tok", _tokens(F.col("_norm"), is_word)))
-        _, stats = _score_expr(F.col(text_col), F.col("_tok"), pol, inten, negations)
-        staged = staged.withColumn("_st", stats)
-        score, matched = _finish(F.col(text_col), F.col("_st"))
-        return staged.withColumns({score_col: score, matched_col: matched}).drop("_norm", "_tok", "_st")
-    maps = by_word.agg(
-        F.map_from_entries(F.collect_list(F.when(F.col("polarity").isNotNull(),
-                                                 F.struct("word", "polarity")))).alias("_pol"),
-        F.map_from_entries(F.collect_list(F.when(F.col("intensity").isNotNull(),
-                                                 F.struct("word", "intensity")))).alias("_int"),
-        F.map_from_entries(F.collect_list(F.struct("word", F.lit(True)))).alias("_words"),
-    ).withColumn("_lexicon_key", F.lit(0))
-    joined = (df.withColumn("_norm", nfkc_lower(F.col(text_col))).withColumn("_lexicon_key", F.lit(0))
-              .join(F.broadcast(maps), "_lexicon_key")
-              .withColumn("_tok", _tokens(F.col("_norm"), lambda c: F.map_contains_key(F.col("_words"), c))))
-    _, stats = _score_expr(F.col(text_col), F.col("_tok"),
-                           lambda c: F.try_element_at(F.col("_pol"), c),
-                           lambda c: F.try_element_at(F.col("_int"), c), negations)
-    joined = joined.withColumn("_st", stats)
-    score, matched = _finish(F.col(text_col), F.col("_st"))
-    return (joined.withColumns({score_col: score, matched_col: matched})
-            .drop("_lexicon_key", "_pol", "_int", "_words", "_norm", "_tok", "_st"))
+        tokens = F.filter(F.transform(split_pieces(F.col("_norm")), lambda p: _token(p, is_word(p))),
+                          lambda x: x["t"] != F.lit(""))
+        found = (df.withColumn("_norm", nfkc_lower(F.col(text_col))).withColumn("_tok", tokens)
+                 .withColumn("_matches", _matches(F.col("_tok"), lambda x: pol(x["t"]), lambda x: inten(x["t"]), negations))
+                 .drop("_norm", "_tok"))
+    else:
+        found = _joined_matches(df, by_word, text_col, negations)
+    # One struct holds the match count and the sum, so the token scan runs once.
+    stats = F.aggregate("_matches", F.struct(F.lit(0).alias("n"), F.lit(0.0).alias("s")),
+                        lambda acc, v: F.struct((acc["n"] + 1).alias("n"), (acc["s"] + v["value"]).alias("s")))
+    n, has_text = F.col("_st")["n"], F.col(text_col).isNotNull()
+    scored = found.withColumn("_st", stats).withColumns({
+        score_col: F.when(has_text, F.when(n == 0, F.lit(0.0)).otherwise(F.col("_st")["s"] / n)),
+        matched_col: F.when(has_text, n)}).drop("_st")
+    return scored.withColumnRenamed("_matches", matches_col) if matches_col else scored.drop("_matches")
 
 
 def sentiment_polarity(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:

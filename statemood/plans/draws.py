@@ -95,6 +95,11 @@ def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distribution.histogram(_draws(spark, tables_dir), FIT, "value")
 
 
+def histogram_sturges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Density histogram of each parameter's pooled draws with Sturges' number of equal bins."""
+    return distribution.histogram(_draws(spark, tables_dir), FIT, "value", bins_per_hdi=None)
+
+
 def comparison_share(spark: SparkSession, tables_dir: str, comp_val: float = 0.0) -> DataFrame:
     """Share of draws above a comparison value and its complement."""
     return distribution.comparison_share(_draws(spark, tables_dir), FIT, "value", comp_val)

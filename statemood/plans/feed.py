@@ -14,17 +14,13 @@ from statemood.streaming import feed_jobs
 def ingest_tweet_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse feed lines into posts; deletes and unparsable lines go to their own tables.
 
-    Writes ``posts``, ``deletes`` (offset, deleted id) and ``quarantine``
-    (offset, arrival, raw line) under ``out_dir`` and returns the posts table.
-    Limit notices are recognised and ignored.
+    Writes one table for each kind of line under ``out_dir`` (see
+    :func:`statemood.sources.feed.write_by_kind`) and returns the posts.
     """
     out = out_dir or fresh_path(spark, "ingest_tweet_lines")
-    classified = feed.classify_lines(read_table(spark, tables_dir, "tweet_stream")).persist()
-    feed.quarantine(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
-    feed.deletes(classified).write.mode("overwrite").parquet(f"{out}/deletes")
-    feed.posts(classified).write.mode("overwrite").parquet(f"{out}/posts")
-    classified.unpersist()
-    return spark.read.parquet(f"{out}/posts").select(*feed.POST_COLUMNS)
+    classified = feed.classify_lines(read_table(spark, tables_dir, "tweet_stream"))
+    feed.write_by_kind(classified, out)
+    return spark.read.schema(classified.schema).parquet(out).where("kind = 'post'").select(*feed.POST_COLUMNS)
 
 
 def stream_tweet_scores(spark: SparkSession, tables_dir: str, sink: str | None = None) -> DataFrame:

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statemood.operators import bayes, charts, distribution, factors, groups, inference
+from statemood.operators import bayes, charts, distribution, factors, groups, inference, neighbours
 from statemood.operators.order_stats import hdi, quantile_columns
 from statemood.session import fresh_path, scratch_root
-from statemood.sources.csv_io import SCORE_SCHEMA, read_scores, write_scores
+from statemood.sources.csv_io import CORRUPT, SCORE_SCHEMA, corrupt_rows, read_factors, read_scores, write_scores
+from statemood.sources.boundaries import polygon_parts
 from statemood.sources.tables import FACTOR_COLUMNS, read_table
 
 KEY, VALUE = "state", "score"
+SCORE_BREAKS = (-1.0, -0.75, -0.5, -0.25, 0.0, 0.25, 0.5, 0.75, 1.0)
 
 
 def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,6 +31,12 @@ def happiest_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(KEY, "avg_score", "n", "n_scored", "rank")
 
 
+def rank_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States in ascending order of mean score, each with its position on a bar chart's axis."""
+    means = groups.group_means(_scores(spark, tables_dir), KEY, VALUE)
+    return groups.rank_asc(means, "avg_score", KEY, "level").select(KEY, "avg_score", "level")
+
+
 def distinct_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct state names, compared exactly."""
     return groups.distinct_groups(_scores(spark, tables_dir), KEY)
@@ -192,6 +200,12 @@ def score_histogram_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distribution.histogram(_scores(spark, tables_dir), [KEY], VALUE)
 
 
+def histogram_given_breaks(spark: SparkSession, tables_dir: str,
+                           breaks: tuple[float, ...] = SCORE_BREAKS) -> DataFrame:
+    """Density histogram of each state's scores over the same breaks, so that states compare bin by bin."""
+    return distribution.histogram_over(_scores(spark, tables_dir), [KEY], VALUE, list(breaks))
+
+
 def score_density_mode_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, median and density mode of each state's scores."""
     df = _scores(spark, tables_dir)
@@ -248,6 +262,29 @@ def _state_factor_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coded.where(F.col("code").isNotNull()).join(qf, "code", "inner")
 
 
+def state_factor_table(spark: SparkSession, tables_dir: str, factors_path: str,
+                       rejected_path: str | None = None) -> DataFrame:
+    """Each state's mean score with the factors that a CSV file gives for its code.
+
+    Rows of the file that do not fit the schema are written as a table to
+    ``rejected_path`` (default: a fresh folder in the session's scratch space).
+    """
+    found = read_factors(spark, factors_path)
+    corrupt_rows(found).write.mode("overwrite").parquet(rejected_path or fresh_path(spark, "rejected_factors"))
+    means = groups.group_means(_scores(spark, tables_dir), KEY, VALUE)
+    coded = charts.attach_codes(means, read_table(spark, tables_dir, "admin_areas"), KEY)
+    return coded.join(found.where(F.col(CORRUPT).isNull()), "code").select(
+        KEY, "code", "n", "avg_score", *FACTOR_COLUMNS)
+
+
+def spatial_autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether neighbouring states have similar mean scores: Moran's I beside each state's neighbours."""
+    named = _scores(spark, tables_dir).select(groups.fold_name(F.col(KEY)).alias(KEY), VALUE)
+    means = groups.group_means(named, KEY, VALUE).where("avg_score is not null").select(KEY, "avg_score")
+    pairs = neighbours.neighbouring_areas(polygon_parts(read_table(spark, tables_dir, "admin_areas")))
+    return neighbours.morans_i(means, pairs, KEY, "avg_score")
+
+
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairwise-complete Pearson correlations of mean score and the six factors."""
     rows = _state_factor_rows(spark, tables_dir)
@@ -302,6 +339,11 @@ def sampled_posterior_normal(spark: SparkSession, tables_dir: str, n: int = 40_0
                     "hdi_low", "hdi_high")
 
 
+def state_rank_certainty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state's expected rank and its chance of being the happiest, from the posteriors of the means."""
+    return bayes.rank_certainty(_scores(spark, tables_dir), KEY, VALUE)
+
+
 def posterior_student_t(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Student-t model posterior mean, sd and median of each state's mu and sigma."""
     return bayes.student_t_posterior(_scores(spark, tables_dir), KEY, VALUE)
@@ -321,6 +363,21 @@ def posterior_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # DuckDB SQL stating the result of the queries above, where SQL can state it.
 
+RANKED_MEANS_SQL = """
+WITH g AS (SELECT state, avg(score) AS avg_score FROM state_scores GROUP BY state)
+SELECT state, avg_score, CAST(row_number() OVER (ORDER BY avg_score NULLS LAST, state NULLS FIRST) AS INTEGER) AS level
+FROM g
+"""
+
+SCORES_PER_BIN_SQL = """
+WITH b AS (SELECT CAST(i AS INTEGER) AS bin, -1.25 + i / 4.0::DOUBLE AS lo, -1 + i / 4.0::DOUBLE AS hi FROM range(1, 9) r(i)),
+g AS (SELECT state, count(*) AS n FROM state_scores WHERE score IS NOT NULL GROUP BY state),
+c AS (SELECT state, bin, count(*) AS c FROM state_scores JOIN b ON (score > lo OR (bin = 1 AND score = lo)) AND score <= hi
+      GROUP BY state, bin)
+SELECT g.state, b.bin, b.lo, b.hi, coalesce(c, 0) AS count, coalesce(c, 0) / (n * (hi - lo)) AS density
+FROM g CROSS JOIN b LEFT JOIN c ON c.state IS NOT DISTINCT FROM g.state AND c.bin = b.bin
+"""
+
 HAPPIEST_STATES_SQL = """
 WITH g AS (
   SELECT state, avg(score) AS avg_score, count(*) AS n, count(score) AS n_scored

@@ -10,18 +10,19 @@ over three narrow columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statemood.operators.charts import AREA_BROADCAST_LIMIT
 from statemood.operators.geo import containing_area, nearest_place
 from statemood.operators.groups import rank_desc
-from statemood.operators.posts import dedupe_tweets, filter_geotagged, geotagged_points
+from statemood.operators.posts import dedupe_tweets, filter_geotagged, geotagged_points, has_text
 from statemood.operators.sentiment import score_texts, sentiment_polarity
-from statemood.session import fresh_path
+from statemood.session import fresh_path, written
 from statemood.sources.boundaries import polygon_parts
 from statemood.sources.csv_io import read_scores, write_scores
+from statemood.sources.feed import classify_lines, write_by_kind
 from statemood.sources.tables import read_table
 
 SCORED_SCHEMA = T.StructType([
@@ -45,12 +46,18 @@ def located_us_scores(spark: SparkSession, tables_dir: str, extra: tuple[str, ..
     tweets = read_table(spark, tables_dir, "tweets")
     places = read_table(spark, tables_dir, "places")
     lexicon = read_table(spark, tables_dir, "lexicon")
-    posts = filter_geotagged(tweets, extra)
-    located = nearest_place(posts, places)
-    us = located.where(F.col("cc") == "US")
-    scored = score_texts(us, lexicon)
-    return (scored.select("tweet_id", F.upper("admin1").alias("state"), "score", *extra)
-            .dropDuplicates(["tweet_id"]))
+    return scored_us_posts(filter_geotagged(tweets, extra), places, lexicon, extra).dropDuplicates(["tweet_id"])
+
+
+def scored_us_posts(posts: DataFrame, places: DataFrame, lexicon: DataFrame,
+                    extra: tuple[str, ...] = ()) -> DataFrame:
+    """``tweet_id, state, score`` and ``extra`` of the posts whose nearest place is in the US.
+
+    ``extra`` may name ``matches``: the scored words of the text with their values.
+    """
+    us = nearest_place(posts, places).where(F.col("cc") == "US")
+    scored = score_texts(us, lexicon, matches_col="matches")
+    return scored.select("tweet_id", F.upper("admin1").alias("state"), "score", *extra)
 
 
 def score_tweets_by_state(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -68,6 +75,95 @@ def happiest_states_from_tweets(spark: SparkSession, tables_dir: str) -> DataFra
     return rank_desc(means, "avg_score", "state").select("state", "avg_score", "n", "rank")
 
 
+def author_balanced_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States ranked by the mean of their authors' mean scores, so that heavy posters weigh no more than others.
+
+    ``top_author_share`` is the share of a state's posts written by its most
+    active author.  Posts without an author count in ``n_posts`` alone.
+    """
+    authors = located_us_scores(spark, tables_dir, ("user_id",)).groupBy("state", "user_id").agg(
+        F.count(F.lit(1)).alias("posts"), F.avg("score").alias("mean"))
+    known = F.col("user_id").isNotNull()
+    states = authors.groupBy("state").agg(
+        F.sum("posts").alias("n_posts"), F.count("user_id").alias("n_authors"),
+        F.avg(F.when(known, F.col("mean"))).alias("avg_score"),
+        (F.max(F.when(known, F.col("posts"))) / F.sum("posts")).alias("top_author_share"))
+    return rank_desc(states, "avg_score", "state").select(
+        "state", "n_posts", "n_authors", "avg_score", "top_author_share", "rank")
+
+
+def state_word_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each lexicon word adds to a state's mean score: ``state, word, n_posts, contribution``.
+
+    A word's part of a post is the sum of its values there over the number of
+    scored words; a state's contributions sum to its mean score.
+    """
+    posts = scored_us_posts(filter_geotagged(read_table(spark, tables_dir, "tweets")),
+                            read_table(spark, tables_dir, "places"), read_table(spark, tables_dir, "lexicon"),
+                            ("matches",)).dropDuplicates(["tweet_id"])
+    # One more entry without a word per post counts the state's posts in the same pass.
+    post = F.expr("array(named_struct('word', cast(null as string), 'value', 0D))")
+    words = posts.select("state", "tweet_id", F.size("matches").alias("scored"),
+                         F.explode(F.concat("matches", post)).alias("m"))
+    parts = words.groupBy("state", "tweet_id", "m.word").agg(
+        F.try_divide(F.sum("m.value"), F.first("scored")).alias("part"))
+    sums = parts.groupBy("state", "word").agg(F.count(F.lit(1)).alias("n_posts"), F.sum("part").alias("total"))
+    in_state = F.max(F.when(F.col("word").isNull(), F.col("n_posts"))).over(Window.partitionBy("state"))
+    return sums.withColumn("posts", in_state).where("word is not null").select(
+        "state", "word", "n_posts", (F.col("total") / F.col("posts")).alias("contribution"))
+
+
+def score_json_files(spark: SparkSession, posts_path: str, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """The scoring job from a folder of JSON-lines files: ``tweet_id, state, score`` per distinct post line.
+
+    Under ``out_path``, ``lines`` holds the parsed lines by kind, with
+    ``kind=bad`` for those that are not valid records, and ``scores`` the quoted
+    CSV folder, which is returned read back.
+    """
+    out = out_path or fresh_path(spark, "json_scores")
+    lines = spark.read.option("lineSep", "\n").text(posts_path).withColumnRenamed("value", "line")
+    classified = classify_lines(lines).withColumn("line_hash", F.sha2("line", 256))
+    write_by_kind(classified, f"{out}/lines")
+    posts = (spark.read.schema(classified.schema).parquet(f"{out}/lines").where("kind = 'post'")
+             .where(has_text() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+             .select("line_hash", "tweet_id", "lat", "lon", "text").dropDuplicates(["line_hash"]))
+    scored = scored_us_posts(posts, read_table(spark, tables_dir, "places"), read_table(spark, tables_dir, "lexicon"))
+    write_scores(scored, f"{out}/scores", overwrite=True)
+    return read_scores(spark, f"{out}/scores", SCORED_SCHEMA).select("tweet_id", "state", "score")
+
+
+def update_scores(spark: SparkSession, tweets: DataFrame, places: DataFrame, lexicon: DataFrame,
+                  store: str) -> DataFrame:
+    """Score the posts that arrived since the last run, add them to the table in ``store`` and return it.
+
+    Each run writes its rows to ``scores/run=<n>`` and then, to finish, the
+    latest arrival that it covered to ``covered/run=<n>``.  A run that fails
+    before that is repeated under the same number and replaces its own rows.
+    Posts scored by earlier runs keep their rows.  One run at a time may write.
+    """
+    covered = written(spark, f"{store}/covered")
+    last = covered.agg(F.max("run").alias("run"), F.max("until").alias("until")).first() if covered is not None else None
+    until = tweets.agg(F.max("ingested_at").alias("until")).where("until is not null")
+    if last is not None:
+        until = until.where(F.col("until") > F.lit(last["until"]))
+    run = 0 if last is None else last["run"] + 1
+    newest = until.first()
+    if newest is not None:
+        new = F.col("ingested_at") <= F.lit(newest["until"])
+        if last is not None:
+            new &= F.col("ingested_at") > F.lit(last["until"])
+        scored = scored_us_posts(filter_geotagged(tweets.where(new)), places, lexicon).dropDuplicates(["tweet_id"])
+        if last is not None:
+            earlier = spark.read.parquet(f"{store}/scores").where(F.col("run") < run)
+            scored = scored.join(earlier, "tweet_id", "left_anti")
+        scored.write.mode("overwrite").parquet(f"{store}/scores/run={run}")
+        spark.createDataFrame([newest]).write.mode("overwrite").parquet(f"{store}/covered/run={run}")
+    elif last is None:
+        return spark.createDataFrame([], SCORED_SCHEMA)
+    done = run if newest is not None else last["run"]
+    return spark.read.parquet(f"{store}/scores").where(F.col("run") <= done).select("tweet_id", "state", "score")
+
+
 def load_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area shapes: one row per polygon part with code, rings and bounding box."""
     return polygon_parts(read_table(spark, tables_dir, "admin_areas"))

@@ -2,15 +2,15 @@
 
 Jobs that write intermediate results (lineage cuts, streaming checkpoints,
 exported CSV folders) put them under the folder the cluster names in
-``spark.checkpoint.dir``.  Only when that setting is absent (local runs and
-tests) does :func:`scratch_root` fall back to a folder inside the session's
-warehouse directory, which on a cluster is shared storage as well.
+``spark.checkpoint.dir``.  Only a local session may lack that setting; its files
+go to a folder inside the warehouse directory.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,8 +39,8 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder for this session's intermediate files.
 
     Uses ``spark.checkpoint.dir`` when the cluster sets it, else the
-    checkpoint directory already set on the context, else a folder under the
-    warehouse directory.  The RDD checkpoint directory is set to the same
+    checkpoint directory already set on the context, else, in a local session, a
+    folder under the warehouse directory; on a cluster it fails.  The RDD checkpoint directory is set to the same
     place when it is unset, so ``DataFrame.checkpoint()`` works.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -49,6 +49,8 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         root = current
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_statemood_scratch"
     if not current:
@@ -61,6 +63,16 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}/{uuid.uuid4().hex}"
 
 
+def written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None while nothing was written there; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to shared storage and read it back, so that later steps share one result."""
     path = fresh_path(df.sparkSession, label)

@@ -60,13 +60,13 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 POST_COLUMNS = ["offset", "arrived_at", "tweet_id", "user_id", "created_at", "text", "lon", "lat", "lang"]
 
 
-def posts(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("kind") == "post").select(*POST_COLUMNS)
-
-
-def deletes(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("kind") == "delete").select("offset", "deleted_id")
-
-
-def quarantine(classified: DataFrame, line_col: str = "line") -> DataFrame:
-    return classified.where(F.col("kind") == "bad").select("offset", "arrived_at", line_col)
+def write_by_kind(classified: DataFrame, path: str, line_col: str = "line") -> None:
+    """Write classified lines in one pass, each kind to its own table.
+
+    ``kind=post`` holds the posts, ``kind=delete`` the delete notices and
+    ``kind=bad`` the quarantined lines, which alone keep their text.  Limit
+    notices are not written.
+    """
+    text = F.when(F.col("kind") == "bad", F.col(line_col))
+    (classified.where("kind <> 'limit'").withColumn(line_col, text)
+     .write.mode("overwrite").partitionBy("kind").parquet(path))

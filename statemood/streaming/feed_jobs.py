@@ -25,14 +25,13 @@ the feed is cut into batches.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statemood.operators.geo import nearest_place
 from statemood.operators.posts import has_text
 from statemood.operators.sentiment import score_texts
-from statemood.session import fresh_path
+from statemood.session import fresh_path, written
 from statemood.sources.feed import classify_lines
 from statemood.sources.tables import SCHEMAS, read_table
 
@@ -83,18 +82,8 @@ def tracked_posts(classified: DataFrame, places: DataFrame, lexicon: DataFrame)
     ).select("tweet_id", "post.*", "posted", "deleted", "now")
 
 
-def _written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None while nothing was written there; other errors are raised."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def _latest_batch(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    t = _written(spark, path)
+    t = written(spark, path)
     if t is None:
         return None
     prev = t.where(F.col("batch") < before).agg(F.max("batch")).first()[0]
@@ -242,7 +231,7 @@ def _summed_windows(added: DataFrame) -> DataFrame:
 
 def windows_table(spark: SparkSession, sink: str) -> DataFrame:
     """All hourly windows so far: ``window_start, state, n, avg_score``."""
-    added = _written(spark, f"{sink}/windows")
+    added = written(spark, f"{sink}/windows")
     if added is None:
         return spark.createDataFrame([], "window_start timestamp, state string, n bigint, avg_score double")
     return _summed_windows(added)

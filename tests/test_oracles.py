@@ -11,6 +11,8 @@ CASES = [
     (scores.happiest_states, scores.HAPPIEST_STATES_SQL),
     (scores.distinct_groups, scores.DISTINCT_STATES_SQL),
     (scores.group_counts, scores.GROUP_COUNTS_SQL),
+    (scores.rank_groups, scores.RANKED_MEANS_SQL),
+    (scores.histogram_given_breaks, scores.SCORES_PER_BIN_SQL),
     (scores.groups_with_nulls, scores.GROUPS_WITH_NULLS_SQL),
     (scores.group_moments, scores.GROUP_MOMENTS_SQL),
     (scores.encode_levels, scores.ENCODE_LEVELS_SQL),
@@ -46,7 +48,7 @@ def test_matches_sql(spark, medium, query, sql):
     check(query(spark, medium), sql, medium, rel=1e-9, abs_tol=1e-9)
 
 
-@pytest.mark.parametrize("query,sql", CASES[:17], ids=[q.__name__ for q, _ in CASES[:17]])
+@pytest.mark.parametrize("query,sql", CASES[:19], ids=[q.__name__ for q, _ in CASES[:19]])
 def test_matches_sql_on_odd_rows(spark, query, sql):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
