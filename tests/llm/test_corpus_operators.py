@@ -167,6 +167,20 @@ def test_languages_of_held_out_texts(spark, odd_docs, no_docs):
     assert docs.select(languages.identify_language(F.col("text"), nothing)["language"]).distinct().collect()[0][0] == "und"
 
 
+def test_unlearned_languages_are_rejected_at_any_length(spark):
+    rng = random.Random(14)
+    vocabulary = {lang: words(rng, 400, letters).split() for lang, letters in (("aa", "aeioulnrst"), ("bb", "aeoumnkdvj"))}
+    rows = [(i, " ".join(rng.choices(vocabulary[lang], k=rng.choice([3, 40, 400, 2000]))), lang)
+            for i, lang in enumerate([*vocabulary] * 300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = languages.fit_centroids(docs.where("doc_id % 4 > 0"))
+    accepted = languages.identify_language(F.col("text"), model)["accepted"]
+    assert docs.where("doc_id % 4 = 0").where(~accepted).count() == 0
+    strange = [(words(rng, n, letters),) for n in (200, 1000, 5000) for letters in
+               ("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщыэюя", "αβγδεζηθικλμνξοπρστυφχψω")]
+    assert spark.createDataFrame(strange, "text string").where(accepted).count() == 0
+
+
 # ---------------------------------------------------------------- decontamination
 
 def test_passages_with_edits_are_found(spark, odd_docs):
