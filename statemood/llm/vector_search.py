@@ -63,9 +63,11 @@ def cells_in_reach(pivots: np.ndarray, radius: np.ndarray, inner: np.ndarray, bl
     """A function for ``mapInPandas``: sends each query block to the data blocks that it needs.
 
     ``inner`` holds the distances of each cell's ``k + 1`` innermost vectors: one
-    more than asked for, since the query itself may be among them.
+    more than asked for, since the query itself may be among them.  They are
+    infinite where a cell has fewer vectors.
     """
     centres = pivots.astype(np.float64)
+    missing = np.isinf(inner)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -73,7 +75,8 @@ def cells_in_reach(pivots: np.ndarray, radius: np.ndarray, inner: np.ndarray, bl
                 queries = matrix([m["vector"] for m in members], pivots.shape[1]).astype(np.float64)
                 norms = np.linalg.norm(queries, axis=1)[:, None]
                 centre_scores = queries @ centres.T
-                sure = (centre_scores[:, :, None] - norms[:, :, None] * inner[None]).reshape(len(queries), -1)
+                sure = centre_scores[:, :, None] - norms[:, :, None] * np.where(missing, 0, inner)
+                sure = np.where(missing, -np.inf, sure).reshape(len(queries), -1)
                 least = np.sort(sure, axis=1)[:, -(k + 1)] if sure.shape[1] > k else np.full(len(queries), -np.inf)
                 most = centre_scores + norms * radius
                 slack = 1e-9 * (np.abs(centre_scores) + norms * radius) + 1e-6

@@ -267,6 +267,14 @@ def test_matches_equal_brute_force(spark):
     assert vector_search.top_matches(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_zero_queries_find_their_matches_in_small_cells(spark):
+    rows = [(i, [i * 10, (i * 7) % 40 - 20]) for i in range(1, 31)] + [(100, [0, 0]), (101, [])]
+    vectors = spark.createDataFrame(rows, "id bigint, vector array<bigint>")
+    for query in (100, 101):  # all scores are 0, so the smallest ids are the best
+        found = vector_search.top_matches(vectors, F.col("id") == query, pivots=16).collect()
+        assert sorted((r["rank"], r["vec_id"], r["score"]) for r in found) == [(n, n, 0) for n in range(1, 6)]
+
+
 # ---------------------------------------------------------------- near duplicates
 
 def exact_components(docs: dict, size: int, similarity: float) -> dict:
