@@ -319,11 +319,12 @@ def test_long_chains_are_one_component(spark):
 def test_shards_fit_their_limit(spark, odd_docs, no_docs):
     rng = random.Random(9)
     rows = [(i, "x" * rng.randint(0, 2000)) for i in range(3000)] + [(5000, "y" * 90_000)] + [(6000, "z" * 900)] * 400
+    rows += [(7000, "v" * 30_000)] * 2 + [(8000, "w" * 20_000)] * 60
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     found = sharding.assign_shards(docs, limit=50_000)
     sizes = found.groupBy("shard").agg(F.sum(F.length("text")).alias("bytes"), F.count(F.lit(1)).alias("rows")).collect()
     assert sum(r["rows"] for r in sizes) == len(rows)
-    over = [r for r in sizes if r["bytes"] > 50_000 and "-" not in r["shard"]]
+    over = [r for r in sizes if r["bytes"] > 50_000]
     assert [r["rows"] for r in over] == [1]
     assert len(sizes) < 3 * sum(len(text) for _, text in rows) / 50_000
     assert sharding.assign_shards(odd_docs).count() == odd_docs.count()
