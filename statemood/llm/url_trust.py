@@ -9,6 +9,7 @@ Both are personalised PageRank over the edges between hosts.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -55,14 +56,16 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("host", "target").agg(F.count(F.lit(1)).alias("links")))
 
 
-def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, steps: int = 20) -> DataFrame:
+def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, steps: int | None = None,
+              least_mass: float = 1e-6) -> DataFrame:
     """Trust and distrust of every host that a seed reaches: ``host, trust, distrust``.
 
     ``seeds`` has ``host, trust, distrust``.  Each kind is spread over the seeds
     in proportion, then moves on along the links (distrust against them), damped
-    at each of ``steps`` steps; what a host gathers in all steps is its score.
-    Walks end at hosts without links, which leaves the proportions of
-    PageRank as they are.  It stops early when nothing moves any more.
+    at each step; what a host gathers in all steps is its score.  Walks end at
+    hosts without links, which leaves the proportions of PageRank as they are.
+    It goes on until a step reaches no new host and moves less than
+    ``least_mass`` (each kind starts with 1), or for ``steps`` steps if given.
     """
     ways = links.select(F.lit("trust").alias("kind"), "host", "target", "links").unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("host").alias("target"), "links"))
@@ -74,19 +77,26 @@ def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, steps:
         seeds.where(F.col(kind) > 0).select(F.lit(kind).alias("kind"), "host",
                                             (F.col(kind) / (total[kind] or 1)).alias("mass"))
         for kind in ("trust", "distrust")])
-    gathered = [moving]
-    for _ in range(steps):
+    gathered = saved(moving, "host_gathered")
+    reached = gathered.count()
+    for step in count(1):
+        if steps is not None and step > steps:
+            break
         moving = saved(moving.join(flows, ["kind", "host"]).groupBy("kind", F.col("target").alias("host"))
                        .agg(F.sum(F.col("mass") * F.col("flow")).alias("mass")), "host_trust")
-        if moving.isEmpty():
+        mass = moving.agg(F.sum("mass")).first()[0]
+        if mass is None:
+            break
+        gathered = saved(gathered.unionByName(moving).groupBy("kind", "host").agg(F.sum("mass").alias("mass")), "host_gathered")
+        before, reached = reached, gathered.count()
+        if reached == before and mass < least_mass:
             break
-        gathered.append(moving)
     of_kind = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("mass")).otherwise(0.0)).alias(kind)
-    return reduce(DataFrame.unionByName, gathered).groupBy("host").agg(of_kind("trust"), of_kind("distrust"))
+    return gathered.groupBy("host").agg(of_kind("trust"), of_kind("distrust"))
 
 
 def judge_pages(pages: DataFrame, rules: DataFrame, tolerance: float = 1.0,
-                damping: float = 0.85, steps: int = 20) -> DataFrame:
+                damping: float = 0.85, steps: int | None = None) -> DataFrame:
     """Allow or block each page: ``page_id, host, path, rule, verdict, trust, distrust``.
 
     ``rules`` has ``host, path, verdict``.  A rule fits its host and all hosts

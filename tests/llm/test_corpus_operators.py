@@ -147,6 +147,15 @@ def test_trust_is_personalised_pagerank(spark):
             assert found[host][kind] == pytest.approx(value)
 
 
+def test_trust_reaches_the_end_of_long_chains(spark):
+    seeds = spark.createDataFrame([("h00", 1.0, 0.0), ("h24", 0.0, 1.0)], "host string, trust double, distrust double")
+    links = spark.createDataFrame([(f"h{i:02}", f"h{i + 1:02}", 1) for i in range(24)], "host string, target string, links bigint")
+    found = {r["host"]: r for r in url_trust.propagate(seeds, links).collect()}
+    for i in range(25):
+        assert found[f"h{i:02}"]["trust"] == pytest.approx(0.85**i)
+        assert found[f"h{i:02}"]["distrust"] == pytest.approx(0.85**(24 - i))
+
+
 # ---------------------------------------------------------------- languages
 
 def test_languages_of_held_out_texts(spark, odd_docs, no_docs):
