@@ -146,7 +146,8 @@ def bootstrap_means(df: DataFrame, key: str = "state", value: str = "score",
     Every row is drawn ``Poisson(1)`` times in each replicate, which approximates
     a resample of size n.  Equal values of a group are drawn together, so the
     work is distinct values x replicates, and the result depends on the rows and
-    the seed alone.
+    the seed alone.  Up to 30 equal values are drawn exactly; for more, their
+    number of draws is a rounded normal value with the same mean and variance.
     """
     stats = df.groupBy(key).agg(F.count(value).alias("n"))
     counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
