@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from statemood.llm import (
     archives,
     decontamination,
+    infilling,
     languages,
     mixing,
     near_duplicates,
+    repeated_passages,
     sharding,
     token_counts,
     url_trust,
+    vector_codes,
     vector_search,
 )
+from statemood.llm.scratch import saved
 from statemood.session import fresh_path
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -87,3 +91,31 @@ def embedding_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate component of every document, by shingles of four words."""
     return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"), words=4)
+
+
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short codes of all embeddings, with their errors and those of their labels."""
+    rows = table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), "label", vector_search.scaled_integers(F.col("embedding")).alias("vector"))
+    vectors = saved(rows.where("vector is not null"), "vectors")
+    books = vector_codes.fit_codebooks(vectors)
+    coded = saved(vectors.select(F.col("id").alias("vec_id"), "label", vector_codes.encoded(F.col("vector"), books).alias("found"))
+                  .select("vec_id", "label", "found.code", "found.error"), "vector_codes")
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256"))
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document repeat earlier passages, and a digest of the others."""
+    kept = repeated_passages.without_repeats(table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "unrepeated.n_words", "unrepeated.n_removed",
+                       F.sha2(F.col("unrepeated.kept"), 256).alias("kept_sha256"))
+
+
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: where it was cut, and digests of the new and the restored text."""
+    docs = table(spark, tables_dir, "documents")
+    made = docs.select("doc_id", infilling.fill_in_middle(F.col("doc_id"), F.col("text")).alias("made"))
+    return made.select("doc_id", "made.n", "made.form", "made.prefix_chars", "made.middle_chars",
+                       "made.output_sha256", "made.restored_sha256")
