@@ -2,25 +2,32 @@
 
 A line is a post (an object with an integer ``id`` and a ``created_at``
 string), a delete notice (``{"delete": {"status": {"id", "user_id"}}}``), a
-rate-limit notice (``{"limit": ...}``) or bad (not a JSON object, cut off,
-or an object that is none of these).  Parsing is ``from_json`` in permissive
-mode with a corrupt-record column, so one bad line never fails a job.
+rate-limit notice (``{"limit": ...}``) or bad.  Bad is everything else: what is
+not valid JSON from its first to its last character, what names a field twice,
+and objects that are none of these.  One bad line never fails a job, and an
+optional field of an unexpected kind is null without making its post bad.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statemood.sources.tables import POINT
-
-RECORD_SCHEMA = (
-    "struct<created_at:string,id:bigint,text:string,"
-    "user:struct<id:bigint,screen_name:string>,"
-    f"coordinates:{POINT.simpleString()},lang:string,timestamp_ms:string,"
-    "delete:struct<status:struct<id:bigint,user_id:bigint>,timestamp_ms:string>,"
-    "limit:string,_corrupt_record:string>"
-)
+NUMBER = "BIGINT|DECIMAL.*|DOUBLE|FLOAT"
+#: The fields read from a record: where each stands, the JSON kinds it may have, and its type here.
+RECORD_SCHEMA = {
+    "id": ("id", "BIGINT", "bigint"),
+    "created_at": ("created_at", "STRING", "string"),
+    "text": ("text", "STRING", "string"),
+    "user_id": ("user.id", "BIGINT", "bigint"),
+    "lon": ("coordinates.coordinates[0]", NUMBER, "double"),
+    "lat": ("coordinates.coordinates[1]", NUMBER, "double"),
+    "beyond_point": ("coordinates.coordinates[2]", ".*", "string"),
+    "lang": ("lang", "STRING", "string"),
+    "delete": ("delete", "OBJECT.*", "string"),
+    "deleted_id": ("delete.status.id", "BIGINT", "bigint"),
+    "limit": ("limit", "(?!VOID).*", "string"),
+}
 
 # created_at as the feed writes it, e.g. "Sun Mar 01 01:19:24 +0000 2026"; the
 # weekday is dropped before parsing since it carries no information.
@@ -32,29 +39,44 @@ def parse_created_at(c):
     return F.try_to_timestamp(F.substring(c, 5, 64), F.lit(CREATED_AT_PATTERN))
 
 
+def parse_record(line: Column) -> Column:
+    """The line as a VARIANT under the name ``r``, or null unless all of it is one JSON value.
+
+    The parser stops at the end of a value and does not look at what follows.  More text
+    could only go unnoticed behind a bracket that closes what the line is put in,
+    and no bracket closes both an array and an object.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    return F.when(alone, F.try_parse_json(F.concat(F.lit('{"r":'), line, F.lit("}"))))
+
+
+def record_field(record: Column, name: str) -> Column:
+    """A field of ``RECORD_SCHEMA``, null if it is missing or of another kind."""
+    path, kinds, target = RECORD_SCHEMA[name]
+    kind = F.schema_of_variant(F.try_variant_get(record, f"$.r.{path}", "variant"))
+    return F.when(kind.rlike(f"^({kinds})$"), F.try_variant_get(record, f"$.r.{path}", target))
+
+
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse every line; adds ``kind`` ('post', 'delete', 'limit', 'bad') and record fields."""
-    rec = F.from_json(F.col(line_col), RECORD_SCHEMA,
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = lines.withColumn("_r", rec)
-    r = F.col("_r")
-    is_obj = F.ltrim(F.col(line_col)).startswith("{") & r["_corrupt_record"].isNull() & r.isNotNull()
-    kind = (F.when(~is_obj, F.lit("bad"))
-            .when(r["id"].isNotNull() & r["created_at"].isNotNull(), F.lit("post"))
+    # Inside the lambda the record is a value, so a line is parsed once for all fields.
+    fields = F.transform(F.array(parse_record(F.col(line_col))),
+                         lambda record: F.struct(*[record_field(record, name).alias(name) for name in RECORD_SCHEMA]))
+    parsed = lines.withColumn("_f", F.explode(fields))
+    r = F.col("_f")
+    kind = (F.when(r["id"].isNotNull() & r["created_at"].isNotNull(), F.lit("post"))
             .when(r["delete"].isNotNull(), F.lit("delete"))
             .when(r["limit"].isNotNull(), F.lit("limit"))
             .otherwise(F.lit("bad")))
-    pt = r["coordinates"]["coordinates"]
-    has_pt = r["coordinates"].isNotNull() & (F.size(pt) == 2)
+    has_pt = r["lon"].isNotNull() & r["lat"].isNotNull() & r["beyond_point"].isNull()
     return parsed.select(
-        "*", kind.alias("kind"),
-        r["id"].alias("tweet_id"), r["user"]["id"].alias("user_id"),
+        *lines.columns, kind.alias("kind"),
+        r["id"].alias("tweet_id"), r["user_id"].alias("user_id"),
         parse_created_at(r["created_at"]).alias("created_at"),
         r["text"].alias("text"),
-        F.when(has_pt, F.get(pt, 0)).alias("lon"), F.when(has_pt, F.get(pt, 1)).alias("lat"),
-        r["lang"].alias("lang"),
-        r["delete"]["status"]["id"].alias("deleted_id"),
-    ).drop("_r")
+        F.when(has_pt, r["lon"]).alias("lon"), F.when(has_pt, r["lat"]).alias("lat"),
+        r["lang"].alias("lang"), r["deleted_id"].alias("deleted_id"),
+    )
 
 
 POST_COLUMNS = ["offset", "arrived_at", "tweet_id", "user_id", "created_at", "text", "lon", "lat", "lang"]
