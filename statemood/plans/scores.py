@@ -354,6 +354,13 @@ def posterior_grid_student_t(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bayes.student_t_grid(_scores(spark, tables_dir), KEY, VALUE)
 
 
+def robust_state_report(spark: SparkSession, tables_dir: str, mass: float = 0.95,
+                        rope_low: float = -0.01, rope_high: float = 0.01) -> DataFrame:
+    """Each state's mean score as the Student-t model sees it: most probable value, interval, and shares around zero."""
+    report = bayes.student_t_report(_scores(spark, tables_dir), KEY, VALUE, mass, 0.0, (rope_low, rope_high))
+    return report.withColumnRenamed("p_gt", "p_gt_zero")
+
+
 def posterior_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weighted (state, mu, sigma, weight) grid of the normal model."""
     return bayes.normal_grid(_scores(spark, tables_dir), KEY, VALUE)
