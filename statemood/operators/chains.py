@@ -264,5 +264,7 @@ def gelman_rubin_prefixes(draws: DataFrame, confidence: float = 0.95, max_bins:
     s2 = F.col("_h2") - F.coalesce(F.col("_l2"), F.lit(0.0))
     cs = j.select(*FIT, "end_iter", "chain", cnt.alias("len"), (s1 / cnt + F.col("_ref")).alias("mean"),
                   F.when(cnt > 1, (s2 - s1 * s1 / cnt) / (cnt - 1)).alias("var"))
-    out = psrf_from_chain_stats(cs, FIT + ["end_iter"], confidence)
+    # The upper bound's quantile is the costly part: a stated number of partitions keeps these few rows on many cores.
+    tasks = int(draws.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    out = psrf_from_chain_stats(cs.repartition(tasks, *FIT, "end_iter"), FIT + ["end_iter"], confidence)
     return out.select(*FIT, F.col("end_iter").cast("bigint").alias("end_iter"), "psrf", "psrf_upper")

@@ -8,8 +8,10 @@ aggregated one-row-per-group tables.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,41 +126,31 @@ def sample_rows(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     return keyed.orderBy("_u", *copies.columns).limit(n).select(*df.columns)
 
 
-def poisson_sum(count: Column, seed: int, *content: Column) -> Column:
-    """How often ``count`` equal rows are drawn together, when each is drawn ``Poisson(1)`` times.
-
-    Up to 30 rows are drawn one by one; more follow the normal distribution with
-    the same mean and variance, to within a few thousandths.
-    """
-    # The chance of at most 0, 1, 2, ... draws of one row.
-    at_most = [sum(math.exp(-1) / math.factorial(i) for i in range(k + 1)) for k in range(12)]
-    one = lambda i: sum((F.when(seeded_uniform(seed, i, *content) >= F.lit(p), 1).otherwise(0) for p in at_most), F.lit(0))
-    few = F.aggregate(F.sequence(F.lit(1), F.least(count, F.lit(30)).cast("int")), F.lit(0), lambda total, i: total + one(i))
-    radius = F.sqrt(-2 * F.log(1 - seeded_uniform(seed, F.lit(-1), *content)))
-    normal = radius * F.cos(2 * math.pi * seeded_uniform(seed, F.lit(-2), *content))
-    return F.when(count <= 30, few).otherwise(F.round(count + normal * F.sqrt(count)))
-
-
 def bootstrap_means(df: DataFrame, key: str = "state", value: str = "score",
                     replicates: int = 200, seed: int = 7) -> DataFrame:
     """Poisson bootstrap of each group's mean: ``key, n, boot_mean, boot_se``.
 
     Every row is drawn ``Poisson(1)`` times in each replicate, which approximates
-    a resample of size n.  Equal values of a group are drawn together, so the
-    work is distinct values x replicates, and the result depends on the rows and
-    the seed alone.  Up to 30 equal values are drawn exactly; for more, their
-    number of draws is a rounded normal value with the same mean and variance.
+    a resample of size n.  ``c`` equal values of a group are drawn together, which
+    makes one draw from ``Poisson(c)``, so the work is distinct values x replicates.
+    Each value has its own random stream, named by the seed, the group and the
+    value: the result does not depend on how rows are partitioned.
     """
     stats = df.groupBy(key).agg(F.count(value).alias("n"))
-    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    reps = counts.withColumn("_b", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-    w = poisson_sum(F.col("_c"), seed, F.col(key), F.col(value), F.col("_b"))
-    per_rep = (reps.withColumn("_w", w)
-               .groupBy(key, "_b")
-               .agg(F.sum(F.col("_w") * F.col(value)).alias("_s"), F.sum("_w").alias("_n"))
-               .where(F.col("_n") > 0)
-               .withColumn("_m", F.col("_s") / F.col("_n")))
-    boot = per_rep.groupBy(key).agg(F.avg("_m").alias("boot_mean"), F.stddev_samp("_m").alias("boot_se"))
+    counts = (df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("c"))
+              .select(F.col(key).alias("group"), F.col(value).cast("double").alias("x"), "c", F.xxhash64(key, value).alias("stream")))
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for group, part in rows.groupby("group", dropna=False):
+                times = np.array([np.random.Generator(np.random.Philox(key=[seed % 2**64, stream % 2**64])).poisson(c, replicates)
+                                  for stream, c in zip(part["stream"].tolist(), part["c"], strict=True)])
+                yield pd.DataFrame({"group": group, "replicate": np.arange(replicates),
+                                    "drawn": times.sum(axis=0), "total": part["x"].to_numpy() @ times})
+    group_type = df.schema[key].dataType.simpleString()
+    means = (counts.mapInPandas(draw, f"group {group_type}, replicate int, drawn bigint, total double")
+             .groupBy("group", "replicate").agg(F.try_divide(F.sum("total"), F.sum("drawn")).alias("mean")))
+    boot = means.groupBy(F.col("group").alias(key)).agg(F.avg("mean").alias("boot_mean"), F.stddev_samp("mean").alias("boot_se"))
     return (stats.join(boot, key, "left")
             .select(key, "n",
                     F.when(F.col("n") >= 2, F.col("boot_mean")).alias("boot_mean"),
