@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from statemood.functions.special import f_ppf_udf
 from statemood.operators.order_stats import positions
+from statemood.session import saved
 
 FIT = ["fit_id", "param"]
 CHAIN = ["fit_id", "param", "chain"]
@@ -228,8 +229,11 @@ def gelman_rubin(draws: DataFrame, confidence: float = 0.95) -> DataFrame:
 
 
 def gelman_rubin_prefixes(draws: DataFrame, confidence: float = 0.95, max_bins: int = 50) -> DataFrame:
-    """Shrink factor at growing checkpoints ``e``, each over iterations floor(e/2)+1..e."""
-    d = _cut_to_shortest(draws)
+    """Shrink factor at growing checkpoints ``e``, each over iterations floor(e/2)+1..e.
+
+    Positions and running sums are written to the session's scratch space, since several steps read them.
+    """
+    d = saved(_cut_to_shortest(draws), "chain_positions")
     lens = d.groupBy(*FIT).agg(F.max("_L").alias("L")).where(F.col("L") > 50)
     nbin = F.least(F.col("L") - 50, F.lit(max_bins))
     width = F.floor((F.col("L") - 50) / nbin)
@@ -249,9 +253,9 @@ def gelman_rubin_prefixes(draws: DataFrame, confidence: float = 0.95, max_bins:
                                         F.sum(F.col("_x") * F.col("_x")).alias("_s2"),
                                         F.first("_cuts").alias("_cuts"), F.first("_ref").alias("_ref")))
     w = Window.partitionBy(*CHAIN).orderBy("_seg").rowsBetween(Window.unboundedPreceding, 0)
-    cum = seg.select(*CHAIN, "_ref", F.get(F.col("_cuts"), F.col("_seg")).alias("upto"),
-                     F.sum("_c").over(w).alias("C"), F.sum("_s1").over(w).alias("S1"),
-                     F.sum("_s2").over(w).alias("S2"))
+    cum = saved(seg.select(*CHAIN, "_ref", F.get(F.col("_cuts"), F.col("_seg")).alias("upto"),
+                           F.sum("_c").over(w).alias("C"), F.sum("_s1").over(w).alias("S1"),
+                           F.sum("_s2").over(w).alias("S2")), "running_sums")
     chains = d.select(*CHAIN).distinct()
     per = ends.join(chains, FIT)
     hi = cum.select(*CHAIN, F.col("upto").alias("end_iter"), F.col("C").alias("_ch"),

@@ -36,7 +36,7 @@ def morans_i(values: DataFrame, pairs: DataFrame, key: str, value: str) -> DataF
     own = values.select(F.col(key).alias("a"), F.col(value).alias("_own"))
     near = values.select(F.col(key).alias("b"), F.col(value).alias("_near"))
     rows = pairs.join(own, "a").join(near, "b").groupBy("a", "_own").agg(
-        F.count(F.lit(1)).alias("n_neighbours"), F.avg("_near").alias("neighbour_avg"))
+        F.count(F.lit(1)).cast("int").alias("n_neighbours"), F.avg("_near").alias("neighbour_avg"))
     k, w, d, mean = (F.col(c) for c in ("k", "w", "d", "mean"))
     totals = rows.agg(F.count(F.lit(1)).cast("double").alias("k"), F.sum("n_neighbours").cast("double").alias("w"),
                       F.sum(F.col("n_neighbours") * F.col("n_neighbours")).cast("double").alias("d"),

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from statemood.operators import bayes, charts, distribution, factors, groups, inference, neighbours
 from statemood.operators.order_stats import hdi, quantile_columns
 from statemood.session import fresh_path, scratch_root
-from statemood.sources.csv_io import CORRUPT, SCORE_SCHEMA, corrupt_rows, read_factors, read_scores, write_scores
+from statemood.sources.csv_io import CORRUPT, check_scores, corrupt_rows, read_factors, read_scores, write_scores
 from statemood.sources.boundaries import polygon_parts
 from statemood.sources.tables import FACTOR_COLUMNS, read_table
 
@@ -236,12 +236,8 @@ def export_state_scores(spark: SparkSession, tables_dir: str, out_path: str | No
     """
     path = out_path or fresh_path(spark, "export_state_scores")
     write_scores(_scores(spark, tables_dir), path, overwrite=overwrite)
-    back = read_scores(spark, path, SCORE_SCHEMA)
-    bad = back.agg(F.count_if(F.col("_corrupt_record").isNotNull()).alias("bad"),
-                   F.count(KEY).alias("rows")).first()["bad"]
-    if bad:
-        raise ValueError(f"{bad} rows of {path} did not parse as (state, score)")
-    return back.select(KEY, VALUE)
+    check_scores(spark, path)
+    return read_scores(spark, path).select(KEY, VALUE)
 
 
 def read_quality_factors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 ``score_tweets_by_state`` is the scoring job: geotagged posts are located at
 their nearest gazetteer place, kept when that place is in the US, scored for
-sentiment and written as a quoted CSV folder of (tweet_id, state, score).
+sentiment and written as a quoted CSV folder of (state, score).
 Everything runs as one narrow pipeline (scan, filter, broadcast lookups,
 array expressions); the only shuffle is the final de-duplication by post id
 over three narrow columns.
@@ -19,9 +19,9 @@ from statemood.operators.geo import containing_area, nearest_place
 from statemood.operators.groups import rank_desc
 from statemood.operators.posts import dedupe_tweets, filter_geotagged, geotagged_points, has_text
 from statemood.operators.sentiment import score_texts, sentiment_polarity
-from statemood.session import fresh_path, written
+from statemood.session import fresh_path, saved, written
 from statemood.sources.boundaries import polygon_parts
-from statemood.sources.csv_io import read_scores, write_scores
+from statemood.sources.csv_io import check_scores, write_scores
 from statemood.sources.feed import classify_lines, write_by_kind
 from statemood.sources.tables import read_table
 
@@ -60,11 +60,17 @@ def scored_us_posts(posts: DataFrame, places: DataFrame, lexicon: DataFrame,
     return scored.select("tweet_id", F.upper("admin1").alias("state"), "score", *extra)
 
 
+def _written_scores(scored: DataFrame, path: str) -> DataFrame:
+    """Write ``state`` and ``score`` as a CSV folder, replacing it, and return the rows with their ``tweet_id``."""
+    rows = saved(scored.select(*SCORED_SCHEMA.names), "scored_posts")
+    write_scores(rows, path, overwrite=True)
+    check_scores(rows.sparkSession, path)
+    return rows
+
+
 def score_tweets_by_state(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """The scoring job; writes the score folder (replacing it) and returns it read back."""
-    path = out_path or fresh_path(spark, "state_scores_csv")
-    write_scores(located_us_scores(spark, tables_dir), path, overwrite=True)
-    return read_scores(spark, path, SCORED_SCHEMA).select("tweet_id", "state", "score")
+    """The scoring job; writes the score folder (replacing it) and returns its rows with their ``tweet_id``."""
+    return _written_scores(located_us_scores(spark, tables_dir), out_path or fresh_path(spark, "state_scores_csv"))
 
 
 def happiest_states_from_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +124,7 @@ def score_json_files(spark: SparkSession, posts_path: str, tables_dir: str, out_
 
     Under ``out_path``, ``lines`` holds the parsed lines by kind, with
     ``kind=bad`` for those that are not valid records, and ``scores`` the quoted
-    CSV folder, which is returned read back.
+    CSV folder of ``state`` and ``score``.
     """
     out = out_path or fresh_path(spark, "json_scores")
     lines = spark.read.option("lineSep", "\n").text(posts_path).withColumnRenamed("value", "line")
@@ -128,8 +134,7 @@ def score_json_files(spark: SparkSession, posts_path: str, tables_dir: str, out_
              .where(has_text() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
              .select("line_hash", "tweet_id", "lat", "lon", "text").dropDuplicates(["line_hash"]))
     scored = scored_us_posts(posts, read_table(spark, tables_dir, "places"), read_table(spark, tables_dir, "lexicon"))
-    write_scores(scored, f"{out}/scores", overwrite=True)
-    return read_scores(spark, f"{out}/scores", SCORED_SCHEMA).select("tweet_id", "state", "score")
+    return _written_scores(scored, f"{out}/scores")
 
 
 def update_scores(spark: SparkSession, tweets: DataFrame, places: DataFrame, lexicon: DataFrame,
@@ -216,7 +221,7 @@ def area_of_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_tweets_by_polygon(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Scoring job locating posts by area shape; writes the quoted CSV folder and reads it back."""
+    """Scoring job locating posts by area shape; writes the quoted CSV folder of ``state`` and ``score``."""
     tweets = read_table(spark, tables_dir, "tweets")
     areas = read_table(spark, tables_dir, "admin_areas")
     lexicon = read_table(spark, tables_dir, "lexicon")
@@ -226,9 +231,7 @@ def score_tweets_by_polygon(spark: SparkSession, tables_dir: str, out_path: str
                .join(names, "id_1"))
     scored = (score_texts(located, lexicon).select("tweet_id", "state", "score")
               .dropDuplicates(["tweet_id"]))
-    path = out_path or fresh_path(spark, "polygon_scores_csv")
-    write_scores(scored, path, overwrite=True)
-    return read_scores(spark, path, SCORED_SCHEMA).select("tweet_id", "state", "score")
+    return _written_scores(scored, out_path or fresh_path(spark, "polygon_scores_csv"))
 
 
 def geocoder_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:

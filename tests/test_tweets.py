@@ -13,7 +13,8 @@ from statemood.operators.geo import containing_area, nearest_place
 from statemood.operators.sentiment import NEGATIONS, score_texts
 from statemood.plans import tweets as jobs
 from statemood.sources.boundaries import polygon_parts
-from statemood.sources.csv_io import SCORE_SCHEMA, read_scores, write_scores
+from statemood.session import fresh_path
+from statemood.sources.csv_io import SCORE_SCHEMA, check_scores, read_scores, write_scores
 from statemood.sources.tables import read_table
 
 def _strip(piece: str) -> str:
@@ -171,6 +172,22 @@ def test_csv_round_trip_keeps_commas(spark, tmp_path):
     write_scores(df, path, overwrite=True)
 
 
+def test_score_folders_hold_state_and_score(spark, small):
+    for job in (jobs.score_tweets_by_state, jobs.score_tweets_by_polygon):
+        path = fresh_path(spark, "score_folder")
+        rows = job(spark, small, path).collect()
+        lines = sorted(tuple(r) for r in spark.read.csv(path, schema="state string, score double", escape='"').collect())
+        assert lines == sorted((r["state"], r["score"]) for r in rows)
+        assert len(spark.read.csv(path, escape='"').columns) == 2
+
+
+def test_malformed_score_rows_are_reported(spark):
+    path = fresh_path(spark, "score_folder")
+    spark.createDataFrame([("A,0.5",), ("B,much",), ('"C, D.",0.1',), ("E,0.1,7",), ("F,",)], "value string").write.text(path)
+    with pytest.raises(ValueError, match="2 rows"):
+        check_scores(spark, path)
+
+
 def test_scoring_job_is_whole_and_us_only(spark, small):
     out = jobs.score_tweets_by_state(spark, small)
     rows = out.collect()
