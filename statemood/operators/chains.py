@@ -53,6 +53,28 @@ def pooled_positions(draws: DataFrame) -> DataFrame:
     return d.join(offsets, CHAIN).withColumn("pooled", F.col("_off") + F.col("pos")).drop("_off")
 
 
+def long_draws(wide: DataFrame, keys: tuple[str, ...] = ("fit_id", "chain", "iter")) -> DataFrame:
+    """``fit_id, param, chain, iter, value`` from draws with a column per parameter, as samplers write them.
+
+    Every column beside the keys is a parameter, named as it is: columns are
+    taken by position, so a name may hold any character and differ from another in
+    case alone.  Cells without a value give no row.
+    """
+    at = {name: wide.columns.index(name) for name in keys}
+    params = [(i, name) for i, name in enumerate(wide.columns) if i not in at.values()]
+    numbered = wide.toDF(*[f"c{i}" for i in range(len(wide.columns))])
+    cells = [F.struct(F.lit(name).alias("param"), F.col(f"c{i}").cast("double").alias("value")) for i, name in params]
+    if not cells:
+        cells = [F.struct(F.lit("").alias("param"), F.lit(None).cast("double").alias("value"))]
+    rows = numbered.select(*[F.col(f"c{i}").alias(name) for name, i in at.items()], F.inline(F.array(*cells)))
+    return rows.where("value is not null").select(keys[0], "param", *keys[1:], "value")
+
+
+def all_traces(draws: DataFrame) -> DataFrame:
+    """``fit_id, param, chain, iter, pos, value`` of every parameter, ``pos`` counting a fit's chains end to end."""
+    return pooled_positions(draws).select("fit_id", "param", "chain", "iter", F.col("pooled").cast("bigint").alias("pos"), "value")
+
+
 def chain_trace(draws: DataFrame, param: str = "mu") -> DataFrame:
     """``fit_id, chain, iter, pos, value`` of one parameter, pos counting chains end to end."""
     d = pooled_positions(draws.where(F.col("param") == param))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statemood.functions.text import whole_json
+
 NUMBER = "BIGINT|DECIMAL.*|DOUBLE|FLOAT"
 #: The fields read from a record: where each stands, the JSON kinds it may have, and its type here.
 RECORD_SCHEMA = {
@@ -39,17 +41,6 @@ def parse_created_at(c):
     return F.try_to_timestamp(F.substring(c, 5, 64), F.lit(CREATED_AT_PATTERN))
 
 
-def parse_record(line: Column) -> Column:
-    """The line as a VARIANT under the name ``r``, or null unless all of it is one JSON value.
-
-    The parser stops at the end of a value and does not look at what follows.  More text
-    could only go unnoticed behind a bracket that closes what the line is put in,
-    and no bracket closes both an array and an object.
-    """
-    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
-    return F.when(alone, F.try_parse_json(F.concat(F.lit('{"r":'), line, F.lit("}"))))
-
-
 def record_field(record: Column, name: str) -> Column:
     """A field of ``RECORD_SCHEMA``, null if it is missing or of another kind."""
     path, kinds, target = RECORD_SCHEMA[name]
@@ -60,7 +51,7 @@ def record_field(record: Column, name: str) -> Column:
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse every line; adds ``kind`` ('post', 'delete', 'limit', 'bad') and record fields."""
     # Inside the lambda the record is a value, so a line is parsed once for all fields.
-    fields = F.transform(F.array(parse_record(F.col(line_col))),
+    fields = F.transform(F.array(whole_json(F.col(line_col))),
                          lambda record: F.struct(*[record_field(record, name).alias(name) for name in RECORD_SCHEMA]))
     parsed = lines.withColumn("_f", F.explode(fields))
     r = F.col("_f")
