@@ -7,9 +7,11 @@ retried batch is never counted twice), and the result does not depend on how
 the feed is cut into batches.
 
 * Tracked posts (``tracked_posts``): one streaming aggregate per post id holds
-  its first delivery and when it was first posted and first deleted, by the
-  time of the micro-batch, which Spark keeps when it repeats a batch.  Comparing
-  these with the batch's own time tells what a batch changed.
+  its first delivery and the numbers of the micro-batches that first posted and
+  first deleted it.  Spark keeps these numbers when it repeats a batch, so they tell what a batch
+  changed whatever the clock does and in whatever order lines arrive.
+* Posts are located and scored inside each micro-batch, as ordinary tables.  So
+  the gazetteer and the lexicon may have any size.
 * Live posts (``live_posts_stream``): each batch appends ``upsert`` for posts
   that became live and ``remove`` for live posts that a delete named, and folds
   both into per-state running totals, so a batch costs no look at older posts.
@@ -25,8 +27,11 @@ the feed is cut into batches.
 
 from __future__ import annotations
 
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statemood.operators.geo import nearest_place
 from statemood.operators.posts import has_text
@@ -47,39 +52,45 @@ def feed_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1,
             .parquet(f"{tables_dir}/{name}.parque[t]"))
 
 
-def kept_posts(classified: DataFrame, places: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Post lines with text and a point whose nearest place is in the US, scored."""
-    posts = classified.where((F.col("kind") == "post") & has_text()
-                             & F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    located = nearest_place(posts.select("offset", "tweet_id", "created_at", "text", "lat", "lon"), places)
-    us = located.where(F.col("cc") == "US")
-    return score_texts(us, lexicon).select("offset", "tweet_id", "created_at",
-                                           F.upper("admin1").alias("state"), "score")
+def kept_posts(posts: DataFrame, places: DataFrame, lexicon: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The posts with text and a point whose nearest place is in the US: ``offset, tweet_id, created_at, state, score`` and ``extra``."""
+    usable = posts.where(has_text() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    us = nearest_place(usable.select("offset", "tweet_id", "created_at", "text", "lat", "lon", *extra), places).where(F.col("cc") == "US")
+    return score_texts(us, lexicon).select("offset", "tweet_id", "created_at", F.upper("admin1").alias("state"), "score", *extra)
 
 
 # ------------------------------------------------------------ tracked posts
 
-def tracked_posts(classified: DataFrame, places: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per post id named by a batch: its first delivery, and when it was posted and deleted.
+@F.pandas_udf(T.LongType())
+def _batch_number(offset: pd.Series) -> pd.Series:
+    """The number of the micro-batch that a line belongs to, which Spark gives to every task of a stream."""
+    return pd.Series(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), index=offset.index)
 
-    For a stream in update mode.  ``offset``, ``created_at``, ``state`` and
-    ``score`` are those of the first delivery; ``posted`` is the time of the
-    first batch that held the post with text and a place in the US, ``deleted``
-    that of the first delete notice and ``now`` that of the latest batch.
+
+def tracked_posts(classified: DataFrame) -> DataFrame:
+    """Per post id named by a batch: its first delivery, and which batches posted and deleted it.
+
+    For a stream in update mode.  ``offset``, ``created_at``, ``text``, ``lat`` and
+    ``lon`` are those of the first delivery that has text and a point, or else of the
+    first; ``posted`` is the first batch with such a delivery and ``deleted`` the
+    first with a delete notice.
     """
-    named = classified.where(F.col("kind").isin("post", "delete"))
-    located = score_texts(nearest_place(named, places), lexicon)
     is_post = F.col("kind") == "post"
-    events = located.select(
+    usable = is_post & has_text() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    events = classified.where(F.col("kind").isin("post", "delete")).select(
         F.when(is_post, F.col("tweet_id")).otherwise(F.col("deleted_id")).alias("tweet_id"),
-        is_post.alias("is_post"), F.coalesce(is_post & has_text() & (F.col("cc") == "US"), F.lit(False)).alias("kept"),
-        F.struct("offset", "created_at", F.upper("admin1").alias("state"), "score").alias("post"),
-        F.current_timestamp().alias("time"))
-    first = F.min_by("post", F.when(F.col("is_post"), F.struct(~F.col("kept"), F.col("post.offset"))))
+        is_post.alias("is_post"), F.coalesce(usable, F.lit(False)).alias("usable"), _batch_number("offset").alias("batch"),
+        F.struct("offset", "created_at", "text", "lat", "lon").alias("post"))
+    first = F.min_by("post", F.when(F.col("is_post"), F.struct(~F.col("usable"), F.col("post.offset"))))
     return events.groupBy("tweet_id").agg(
-        first.alias("post"), F.min(F.when(F.col("kept"), F.col("time"))).alias("posted"),
-        F.min(F.when(~F.col("is_post"), F.col("time"))).alias("deleted"), F.max("time").alias("now"),
-    ).select("tweet_id", "post.*", "posted", "deleted", "now")
+        first.alias("post"), F.min(F.when(F.col("usable"), F.col("batch"))).alias("posted"),
+        F.min(F.when(~F.col("is_post"), F.col("batch"))).alias("deleted"),
+    ).select("tweet_id", "post.*", "posted", "deleted")
+
+
+def _batch_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What the batch before wrote under ``path``; batches are numbered without gaps."""
+    return written(spark, f"{path}/batch={batch_id - 1}")
 
 
 def _latest_batch(spark: SparkSession, path: str, before: int) -> DataFrame | None:
@@ -107,26 +118,24 @@ def live_posts_stream(spark: SparkSession, tables_dir: str, sink: str | None = N
                       files_per_batch: int = 1) -> str:
     """Run the live-post job to the end of the available feed; returns the sink folder."""
     sink = sink or fresh_path(spark, "live_posts")
-    tracked = tracked_posts(classify_lines(feed_stream(spark, tables_dir, files_per_batch)),
-                            read_table(spark, tables_dir, "places"), read_table(spark, tables_dir, "lexicon"))
-    was_live = (F.col("posted") < F.col("now")) & (F.col("deleted").isNull() | (F.col("deleted") == F.col("now")))
-    action = (F.when(F.col("deleted").isNull() & (F.col("posted") == F.col("now")), "upsert")
-              .when((F.col("deleted") == F.col("now")) & was_live, "remove"))
+    places, lexicon = read_table(spark, tables_dir, "places"), read_table(spark, tables_dir, "lexicon")
 
     def sink_batch(batch: DataFrame, batch_id: int) -> None:
+        posted_now, deleted_now = F.col("posted") == batch_id, F.col("deleted") == batch_id
+        action = (F.when(posted_now & F.col("deleted").isNull(), "upsert")
+                  .when(~posted_now & deleted_now, "remove"))
         changes = batch.withColumn("action", action).where(F.col("action").isNotNull())
-        _write_batch(changes.select("tweet_id", "action", "offset", "created_at", "state", "score"),
-                     f"{sink}/actions", batch_id)
+        _write_batch(kept_posts(changes, places, lexicon, ("action",)), f"{sink}/actions", batch_id)
         sign = F.when(F.col("action") == "upsert", 1).otherwise(-1)
         delta = spark.read.parquet(f"{sink}/actions/batch={batch_id}").groupBy("state").agg(
             F.sum(sign * F.col("score")).alias("sum_score"), F.sum(sign).cast("bigint").alias("n"))
-        prev = _latest_batch(spark, f"{sink}/state_totals", batch_id)
+        prev = _batch_before(spark, f"{sink}/state_totals", batch_id)
         totals = delta if prev is None else prev.unionByName(delta)
         totals = totals.groupBy("state").agg(F.sum("sum_score").alias("sum_score"),
                                              F.sum("n").cast("bigint").alias("n"))
         _write_batch(totals, f"{sink}/state_totals", batch_id)
 
-    _run_to_end(tracked, sink_batch, sink)
+    _run_to_end(tracked_posts(classify_lines(feed_stream(spark, tables_dir, files_per_batch))), sink_batch, sink)
     quarantine_stream(spark, tables_dir, f"{sink}/quarantine", files_per_batch).awaitTermination()
     return sink
 
@@ -186,20 +195,19 @@ def windowed_sentiment_stream(spark: SparkSession, tables_dir: str, sink: str |
     number of late posts per hour.
     """
     sink = sink or fresh_path(spark, "hourly_sentiment")
-    tracked = tracked_posts(classify_lines(feed_stream(spark, tables_dir, files_per_batch)),
-                            read_table(spark, tables_dir, "places"), read_table(spark, tables_dir, "lexicon"))
+    places, lexicon = read_table(spark, tables_dir, "places"), read_table(spark, tables_dir, "lexicon")
     wait = F.expr(f"INTERVAL {delay}")
 
     def sink_batch(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.where(F.col("created_at").isNotNull()), f"{sink}/posts", batch_id)
         posts = spark.read.parquet(f"{sink}/posts/batch={batch_id}")
-        carried = _latest_batch(spark, f"{sink}/max_seen", batch_id)
+        carried = _batch_before(spark, f"{sink}/max_seen", batch_id)
         before = None if carried is None else carried.first()["m"]
         # A post delivered again brings its first offset and time, which change no maximum.
         marked = _exclusive_prefix_max(posts, "offset", "created_at")
         seen = F.greatest(F.col("_prev_max"), F.lit(before).cast("timestamp"))
-        scored = (marked.withColumn("late", F.coalesce(F.col("created_at") < seen - wait, F.lit(False)))
-                  .where(F.col("posted") == F.col("now")))
+        new = marked.withColumn("late", F.coalesce(F.col("created_at") < seen - wait, F.lit(False))).where(F.col("posted") == batch_id)
+        scored = kept_posts(new, places, lexicon, ("late",))
         hour = F.date_trunc("hour", F.col("created_at"))
         _write_batch(scored.groupBy(hour.alias("window_start"), "state").agg(
             F.count_if(~F.col("late")).alias("n"), F.sum(F.when(~F.col("late"), F.col("score"))).alias("sum_score"),
@@ -219,7 +227,7 @@ def windowed_sentiment_stream(spark: SparkSession, tables_dir: str, sink: str |
             so_far = spark.read.parquet(f"{sink}/windows").where(F.col("batch") <= batch_id)
             _write_batch(_summed_windows(so_far.where(passed)), f"{sink}/emitted", batch_id)
 
-    _run_to_end(tracked, sink_batch, sink)
+    _run_to_end(tracked_posts(classify_lines(feed_stream(spark, tables_dir, files_per_batch))), sink_batch, sink)
     return sink
 
 

@@ -90,7 +90,7 @@ def _brute_live(spark, tables_dir):
     """Live kept posts computed in one batch pass, as the streaming job must end up."""
     from statemood.streaming.feed_jobs import kept_posts
     c = feed.classify_lines(read_table(spark, tables_dir, "tweet_stream"))
-    kept = kept_posts(c, read_table(spark, tables_dir, "places"), read_table(spark, tables_dir, "lexicon"))
+    kept = kept_posts(c.where("kind = 'post'"), read_table(spark, tables_dir, "places"), read_table(spark, tables_dir, "lexicon"))
     deleted = c.where(F.col("kind") == "delete").select(F.col("deleted_id").alias("tweet_id"))
     first = kept.groupBy("tweet_id").agg(F.min_by(F.struct("created_at", "state", "score"), "offset").alias("r"))
     return {r.tweet_id: (r.r.created_at, r.r.state, r.r.score)
@@ -159,6 +159,19 @@ def test_stream_matches_batch_and_is_batch_size_independent(spark, medium):
         assert totals[st].avg_score == pytest.approx(sum(v) / len(v))
 
 
+def test_stream_with_a_lexicon_too_large_for_the_plan(spark, small):
+    """60,000 made-up words beside the lexicon change no score, but make scoring a join."""
+    from statemood.session import fresh_path
+    folder = fresh_path(spark, "large_lexicon")
+    for name in ("tweet_stream", "places"):
+        read_table(spark, small, name).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    lexicon = read_table(spark, small, "lexicon")
+    more = spark.range(60_000).select(F.concat(F.lit("zq"), "id").alias("word"), F.lit(0.5).alias("polarity"), F.lit(False).alias("is_modifier"))
+    lexicon.unionByName(more, allowMissingColumns=True).write.parquet(f"{folder}/lexicon.parquet")
+    found = {r.tweet_id: (r.created_at, r.state, r.score) for r in feed_jobs.stream_tweet_scores(spark, folder).collect()}
+    assert found == _brute_live(spark, small)
+
+
 def test_ingest_partitions_every_line(spark, medium):
     c = feed.classify_lines(read_table(spark, medium, "tweet_stream"))
     kinds = {r.kind: r["count"] for r in c.groupBy("kind").count().collect()}
@@ -181,7 +194,7 @@ def test_windowed_matches_per_line_rule(spark, medium):
     for r in posts:
         late[r.offset] = top is not None and r.created_at < top - timedelta(hours=6)
         top = r.created_at if top is None else max(top, r.created_at)
-    kept = kept_posts(c, read_table(spark, medium, "places"), read_table(spark, medium, "lexicon")).collect()
+    kept = kept_posts(c.where("kind = 'post'"), read_table(spark, medium, "places"), read_table(spark, medium, "lexicon")).collect()
     first = {}
     for r in sorted(kept, key=lambda r: r.offset):
         first.setdefault(r.tweet_id, r)
@@ -225,7 +238,7 @@ def test_windows_are_emitted_once_and_late_posts_counted(spark, small):
     final = {k for k in windows if (top - k[0]).total_seconds() >= 7 * 3600}
     assert {(r.window_start, r.state) for r in emitted} == final
     c = feed.classify_lines(read_table(spark, small, "tweet_stream"))
-    kept = fj.kept_posts(c, read_table(spark, small, "places"), read_table(spark, small, "lexicon"))
+    kept = fj.kept_posts(c.where("kind = 'post'"), read_table(spark, small, "places"), read_table(spark, small, "lexicon"))
     dropped = spark.read.parquet(f"{sink}/dropped_late").agg(F.sum("dropped")).first()[0] or 0
     assert sum(windows.values()) + dropped == kept.select("tweet_id").distinct().count()
 
