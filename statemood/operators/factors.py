@@ -9,19 +9,21 @@ but are written as DataFrame jobs so they accept a factor table of any size:
 * :func:`impute_pmm` runs chained predictive mean matching.  Per incomplete
   column and sweep, only the small Gram matrix ``X'X, X'y`` reaches the
   driver; predictions are Column expressions; donors are the observed rows
-  nearest in prediction order, found by an equi-join on rank positions
-  (never a cross join); a seeded hash picks one of the five.  The table is
-  checkpointed after each sweep so the plan stays bounded.
+  with the nearest predictions, looked up in ranges of predictions that hold
+  about ``RANGE_ROWS`` observed rows each; a seeded hash picks one of the five.
+  The table is written after each column, so the plan stays bounded.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statemood.operators.groups import seeded_uniform
-from statemood.session import scratch_root
+from statemood.session import saved
 
 
 def correlation_matrix(df: DataFrame, variables: list[str]) -> DataFrame:
@@ -50,50 +52,61 @@ def _ridge_solve(gram: np.ndarray, xty: np.ndarray, ridge: float = 1e-5) -> np.n
     return np.linalg.solve(reg, xty)
 
 
-def _donor_fill(cur: DataFrame, key: str, col: str, pred: str, observed: str,
+RANGE_ROWS, MOST_RANGES = 10_000, 5_000
+
+
+def _nearest_donors(key: str, donors: int):
+    """For one range: the value that each row with a missing cell takes from the observed rows in and next to the range."""
+    def pick(observed: pd.DataFrame, missing: pd.DataFrame) -> pd.DataFrame:
+        observed = observed.sort_values(["at", "key"])
+        at, value = observed["at"].to_numpy(), observed["value"].to_numpy()
+        fills = []
+        for place, draw in zip(missing["at"], missing["draw"], strict=True):
+            first = np.searchsorted(at, place, side="right")
+            near = np.arange(max(first - donors, 0), min(first + donors, len(at)))
+            near = near[np.argsort(abs(at[near] - place), kind="stable")][:donors]
+            fills.append(value[near[int(draw * len(near))]])
+        return pd.DataFrame({key: missing["key"], "_fill": fills})
+    return pick
+
+
+def _donor_fill(cur: DataFrame, key: str, col: str, pred: str, observed: str, n_observed: int,
                 donors: int, seed: int, sweep: int) -> DataFrame:
-    """Replace missing ``col`` cells by the observed value of a nearby-prediction donor."""
-    obs = (cur.where(F.col(observed))
-           .select(F.col(pred).alias("_dp"), F.col(col).alias("_dv"), F.col(key).alias("_dk")))
-    obs = obs.withColumn("_rank", F.row_number().over(Window.orderBy("_dp", "_dk")))
-    miss = cur.where(~F.col(observed)).select(key, pred)
-    # Insertion point of each missing prediction among the observed ones: a
-    # running count of observed rows over the union sorted by prediction.
-    key_type = cur.schema[key].dataType
-    marks = (obs.select(F.col("_dp").alias("_p"), F.lit(0).alias("_kind"),
-                        F.lit(None).cast(key_type).alias(key))
-             .unionByName(miss.select(F.col(pred).alias("_p"), F.lit(1).alias("_kind"), key)))
-    running = Window.orderBy("_p", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    at = (marks.withColumn("_at", F.sum(1 - F.col("_kind")).over(running))
-          .where(F.col("_kind") == 1).select(key, F.col("_p").alias(pred), "_at"))
-    cand = at.withColumn("_rank", F.explode(F.sequence(F.col("_at") - (donors - 1),
-                                                       F.col("_at") + donors)))
-    near = cand.join(obs, "_rank").withColumn("_dist", F.abs(F.col("_dp") - F.col(pred)))
-    w = Window.partitionBy(key).orderBy("_dist", "_rank")
-    near = near.withColumn("_nr", F.row_number().over(w)).where(F.col("_nr") <= donors)
-    pick = (near.withColumn("_u", seeded_uniform(seed, F.col(key).cast("string"), F.lit(col), F.lit(sweep)))
-            .withColumn("_m", F.count(F.lit(1)).over(Window.partitionBy(key)))
-            .where(F.col("_nr") == F.floor(F.col("_u") * F.col("_m")) + 1)
-            .select(key, F.col("_dv").alias("_fill")))
-    return (cur.join(pick, key, "left")
+    """Replace missing ``col`` cells by the observed value of a nearby-prediction donor.
+
+    The ranges end at quantiles of the observed predictions, so each holds more rows than
+    ``donors``, and the nearest ones lie in a row's own range or the next on either side.
+    """
+    bounds = []
+    ranges = min(n_observed // RANGE_ROWS, MOST_RANGES)
+    if ranges > 1:
+        shares = [i / ranges for i in range(1, ranges)]
+        bounds = sorted(set(cur.where(observed).agg(F.percentile_approx(pred, shares, 20 * ranges)).first()[0]))
+    place = F.size(F.filter(F.lit(bounds).cast("array<double>"), lambda b: b < F.col(pred))) if bounds else F.lit(0)
+    own = [F.col(key).alias("key"), F.col(pred).alias("at")]
+    near = F.array(place - 1, place, place + 1) if bounds else F.array(place)
+    given = cur.where(observed).select(*own, F.col(col).alias("value"), F.explode(near).alias("range"))
+    draw = seeded_uniform(seed, F.col(key).cast("string"), F.lit(col), F.lit(sweep))
+    missing = cur.where(~F.col(observed)).select(*own, draw.alias("draw"), place.alias("range"))
+    fills = given.groupBy("range").cogroup(missing.groupBy("range")).applyInPandas(
+        _nearest_donors(key, donors), T.StructType([cur.schema[key], T.StructField("_fill", T.DoubleType())]))
+    return (cur.join(fills, key, "left")
             .withColumn(col, F.when(F.col(observed), F.col(col)).otherwise(F.col("_fill")))
             .drop("_fill"))
 
 
 def impute_pmm(df: DataFrame, key: str, columns: list[str], sweeps: int = 5, donors: int = 5,
-               seed: int = 2024, checkpoint: bool = True) -> DataFrame:
+               seed: int = 2024) -> DataFrame:
     """Fill NULL cells of ``columns`` by chained predictive mean matching.
 
     Observed cells are never changed and every fill is an observed value of
     its own column; the same seed gives the same output.
     """
-    spark = df.sparkSession
-    if checkpoint:
-        scratch_root(spark)
     base = df.select(key, *[F.col(c).cast("double").alias(c) for c in columns])
     flags = {c: f"_obs_{c}" for c in columns}
     means = base.agg(*[F.avg(c).alias(c) for c in columns]).first()
-    missing = base.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
+    missing = base.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns], F.count(F.lit(1)).alias("_rows")).first()
+    rows = missing["_rows"]
     incomplete = [c for c in columns if missing[c] > 0 and means[c] is not None]
     cur = base.withColumns({flags[c]: F.col(c).isNotNull() for c in columns})
     cur = cur.withColumns({c: F.coalesce(F.col(c), F.lit(means[c])) for c in incomplete})
@@ -109,7 +122,6 @@ def impute_pmm(df: DataFrame, key: str, columns: list[str], sweeps: int = 5, don
             beta = _ridge_solve(vals[:p * p].reshape(p, p), vals[p * p:])
             pred = sum((F.lit(float(b)) * f for b, f in zip(beta, feats)), F.lit(0.0))
             cur = cur.withColumn("_pred", pred)
-            cur = _donor_fill(cur, key, col, "_pred", flags[col], donors, seed, sweep).drop("_pred")
-        if checkpoint:
-            cur = cur.checkpoint(eager=True)
+            cur = _donor_fill(cur, key, col, "_pred", flags[col], rows - missing[col], donors, seed, sweep).drop("_pred")
+            cur = saved(cur, "imputed")
     return cur.select(key, *columns)

@@ -218,6 +218,15 @@ def test_impute_laws(spark, medium):
     assert again == after
 
 
+def test_imputed_values_come_from_near_predictions(spark, monkeypatch):
+    """A made-up table in which y follows x, with so many rows that donors are looked up in ranges."""
+    monkeypatch.setattr(factors, "RANGE_ROWS", 50)
+    rows = [(i, float(i), None if i % 7 == 3 else 2.0 * i) for i in range(2000)]
+    filled = factors.impute_pmm(spark.createDataFrame(rows, "id int, x double, y double"), "id", ["x", "y"], sweeps=1).collect()
+    assert len(filled) == 2000
+    assert all(r["y"] == 2.0 * r["id"] if r["id"] % 7 != 3 else 0 < abs(r["y"] - 2.0 * r["id"]) <= 8 for r in filled)
+
+
 def test_choropleth_needs_columns(spark):
     with pytest.raises(ValueError, match="value"):
         choropleth_classes(spark.createDataFrame([("x",)], "region string"))
