@@ -59,18 +59,23 @@ def align(passage: np.ndarray, text: np.ndarray, low: int, width: int, most: int
     return int(costs[at]), low + at + len(passage)
 
 
+def longest_q(size: int, edits: int, most: int = 8) -> int:
+    """The largest power of two that leaves a passage at least one whole q-gram, wherever its edits are."""
+    q = most
+    while q > 1 and size + 1 - q - edits * q < 1:
+        q //= 2
+    return q
+
+
 class PassageIndex:
-    """The q-grams of a block of passages, and the search for these passages in a text."""
+    """The q-grams of passages that share one ``q``, and the search for these passages in a text."""
 
-    def __init__(self, items: list[tuple[int, str]], edit_share: float, q: int = 8):
-        self.q = q
-        known = [(item, code_points(normalized(text))) for item, text in items if text]
-        self.items = [(item, codes) for item, codes in known if len(codes) >= q]
+    def __init__(self, items: list[tuple[int, np.ndarray]], edit_share: float, q: int):
+        self.q, self.items = q, items
         sizes = np.array([len(codes) for _, codes in self.items], np.int64)
-        # Fewer edits where a short passage has too few q-grams to prove more.
-        self.budgets = np.minimum((edit_share * sizes).astype(np.int64), np.maximum(sizes // q - 1, 0))
+        self.budgets = (edit_share * sizes).astype(np.int64)
         self.least = sizes + 1 - q - self.budgets * q
-        hashes = [qgram_hashes(codes, q) for _, codes in self.items] or [np.zeros(0, np.uint64)]
+        hashes = [qgram_hashes(codes, q) for _, codes in self.items]
         all_hashes = np.concatenate(hashes)
         order = np.argsort(all_hashes, kind="stable")
         self.hashes = all_hashes[order]
@@ -100,10 +105,9 @@ class PassageIndex:
         low = step * (self.budgets[item] + 1) - (1 << 31)
         return [(int(item[i]), int(low[i])) for i in reach]
 
-    def leaks(self, text: str | None) -> list[dict]:
-        """The passages in a text, each with its best place in the normalized text and its edits."""
-        codes = code_points(normalized(text or ""))
-        if len(codes) < self.q or not self.items:
+    def leaks(self, codes: np.ndarray) -> list[dict]:
+        """The passages in a normalized text, each with its best place and its edits."""
+        if len(codes) < self.q:
             return []
         found: dict[int, tuple[int, int, int]] = {}
         for item, low in self.regions(codes):
@@ -124,17 +128,29 @@ class PassageIndex:
                 for item, (edits, start, end) in sorted(found.items())]
 
 
+def passage_indexes(items: list[tuple[int, str]], edit_share: float) -> list[PassageIndex]:
+    """The passages, grouped by the q that their length allows: short ones need shorter q-grams."""
+    groups: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for item, text in items:
+        codes = code_points(normalized(text))
+        if len(codes):
+            groups.setdefault(longest_q(len(codes), int(edit_share * len(codes))), []).append((item, codes))
+    return [PassageIndex(group, edit_share, q) for q, group in groups.items()]
+
+
 def find_leaks(text: Column, items: list[tuple[int, str]], edit_share: float = 0.1) -> Column:
     """An array of the passages that ``text`` holds: ``item_id, start, end, edits``.
 
-    A null text and one shorter than a q-gram hold none; nor can passages
-    shorter than a q-gram be found.  Texts are searched whole.
+    Passages of any length are found, with up to ``edit_share`` of their characters
+    edited, so those of a few characters only where they occur exactly.  A null text
+    holds none, and a passage that is null or blank is in none.  Texts are searched whole.
     """
     @F.pandas_udf(LEAK)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = PassageIndex(items, edit_share)
+        indexes = passage_indexes(items, edit_share)
         for texts in batches:
-            yield pd.Series([index.leaks(value) for value in texts])
+            codes = (code_points(normalized(value or "")) for value in texts)
+            yield pd.Series([[leak for index in indexes for leak in index.leaks(text)] for text in codes])
     return search(text)
 
 

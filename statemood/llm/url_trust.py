@@ -103,6 +103,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, tolerance: float = 1.0,
     below it where the page's path starts with the rule's; the longest wins.
     Without a rule the host decides: it is blocked when its distrust exceeds
     ``tolerance`` times its trust, so hosts that no seed reaches are allowed.
+    Both are shares of all that was spread, since walks end at hosts without
+    links and so one kind may get farther than the other.
     A url that is null or has no ``://`` has no host and is allowed.
     """
     places = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
@@ -114,7 +116,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, tolerance: float = 1.0,
     seeds = saved(ruled.where("verdict is not null").groupBy("host").agg(
         is_a("allow").alias("trust"), is_a("block").alias("distrust")), "host_seeds")
     scores = saved(propagate(seeds, saved(host_links(pages), "host_links"), damping, steps), "host_scores")
-    trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
+    total = scores.agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")).first()
+    trust, distrust = (F.coalesce(F.col(kind) / (total[kind] or 1.0), F.lit(0.0)) for kind in ("trust", "distrust"))
     by_host = F.when(distrust > tolerance * trust, F.lit("block")).otherwise(F.lit("allow"))
     return ruled.join(scores, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", by_host).alias("verdict"),
