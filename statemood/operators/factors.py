@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statemood.functions.special import f_sf
 from statemood.operators.groups import seeded_uniform
 from statemood.session import saved
 
@@ -47,6 +48,43 @@ def correlation_matrix(df: DataFrame, variables: list[str]) -> DataFrame:
     return df.agg(F.array(*aggs).alias("_m")).select(F.inline("_m"))
 
 
+REGRESSION = "term string, n bigint, coefficient double, std_error double, t_value double, p_value double, r_squared double"
+
+
+def least_squares(df: DataFrame, target: str, variables: list[str]) -> DataFrame:
+    """Regress ``target`` on a constant and all ``variables`` together: one row per term, ``intercept`` first.
+
+    Uses the ``n`` rows that have every value.  Two aggregates reduce the table to
+    means and centred products, so only a matrix of the variables reaches the driver.
+    All but ``term`` and ``n`` is NULL if there are no more rows than terms, or if the
+    variables are linearly dependent; tests and ``r_squared`` are if the target never varies.
+    """
+    names = [target, *variables]
+    rows = df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(names)]).dropna()
+    *means, n = rows.agg(*[F.avg(c) for c in rows.columns], F.count(F.lit(1))).first()
+    terms, freedom = ["intercept", *variables], n - len(names)
+    nothing = df.sparkSession.createDataFrame([(term, n, *[None] * 5) for term in terms], REGRESSION)
+    if freedom <= 0:
+        return nothing
+    centred = [F.col(c) - F.lit(mean) for c, mean in zip(rows.columns, means, strict=True)]
+    products = np.array(rows.agg(*[F.sum(a * b).alias(f"p{i}_{j}") for i, a in enumerate(centred) for j, b in enumerate(centred)]).first(),
+                        float).reshape(len(names), len(names))
+    spread = np.sqrt(np.diag(products)[1:])
+    if not spread.all() or np.linalg.cond(products[1:, 1:] / np.outer(spread, spread)) > 1e12:
+        return nothing
+    inverse = np.linalg.inv(products[1:, 1:] / np.outer(spread, spread)) / np.outer(spread, spread)
+    slopes, centre, total = inverse @ products[1:, 0], np.array(means[1:]), products[0, 0]
+    left = max(total - slopes @ products[1:, 0], 0.0)
+    coefficients = [means[0] - centre @ slopes, *slopes]
+    errors = np.sqrt(left / freedom * np.append(1 / n + centre @ inverse @ centre, np.diag(inverse)))
+    found = []
+    for term, coefficient, error in zip(terms, coefficients, errors, strict=True):
+        t = coefficient / error if total > 0 and error > 0 else None
+        found.append((term, n, float(coefficient), float(error), None if t is None else float(t),
+                      None if t is None else f_sf(t * t, 1, freedom), float(1 - left / total) if total > 0 else None))
+    return df.sparkSession.createDataFrame(found, REGRESSION)
+
+
 def _ridge_solve(gram: np.ndarray, xty: np.ndarray, ridge: float = 1e-5) -> np.ndarray:
     reg = gram + ridge * np.diag(np.maximum(np.diag(gram), 1e-12))
     return np.linalg.solve(reg, xty)

@@ -287,6 +287,12 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return factors.correlation_matrix(rows, ["avg_score"] + FACTOR_COLUMNS).select("var_a", "var_b", "n", "r")
 
 
+def factor_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which factors go with a state's mean score when all are weighed together, since several measure the same thing."""
+    found = factors.least_squares(_state_factor_rows(spark, tables_dir), "avg_score", FACTOR_COLUMNS)
+    return found.withColumnRenamed("n", "n_states")
+
+
 def explain_state_happiness(spark: SparkSession, tables_dir: str, seed: int = 2024) -> DataFrame:
     """Correlations of mean score and factors after imputing missing factor cells."""
     scratch_root(spark)
