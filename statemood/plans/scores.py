@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statemood.operators import bayes, charts, distribution, factors, groups, inference, neighbours
+from statemood.operators import bayes, charts, distribution, factors, groups, inference, neighbours, pooling
 from statemood.operators.order_stats import hdi, quantile_columns
 from statemood.session import fresh_path, scratch_root
 from statemood.sources.csv_io import CORRUPT, check_scores, corrupt_rows, read_factors, read_scores, write_scores
@@ -356,6 +356,11 @@ def posterior_grid_student_t(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bayes.student_t_grid(_scores(spark, tables_dir), KEY, VALUE)
 
 
+def pooled_state_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States ranked by means that are estimated together, so that those from few posts are pulled towards the rest."""
+    return pooling.pooled_means(_scores(spark, tables_dir), KEY, VALUE)
+
+
 def robust_state_report(spark: SparkSession, tables_dir: str, mass: float = 0.95,
                         rope_low: float = -0.01, rope_high: float = 0.01) -> DataFrame:
     """Each state's mean score as the Student-t model sees it: most probable value, interval, and shares around zero."""
