@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from statemood.operators import bayes, charts, distribution, factors, groups, inference, neighbours, pooling
 from statemood.operators.order_stats import hdi, quantile_columns
