@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statemood.functions.text import nfkc_lower
 from statemood.operators.charts import AREA_BROADCAST_LIMIT
+from statemood.operators.emoticons import word_polarity
 from statemood.operators.geo import containing_area, nearest_place
 from statemood.operators.groups import rank_desc
-from statemood.operators.posts import dedupe_tweets, filter_geotagged, geotagged_points, has_text
+from statemood.operators.posts import dedupe_tweets, filter_geotagged, geotagged_points, has_point, has_text
 from statemood.operators.sentiment import score_texts, sentiment_polarity
 from statemood.session import fresh_path, saved, written
 from statemood.sources.boundaries import polygon_parts
@@ -119,6 +121,41 @@ def state_word_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
         "state", "word", "n_posts", (F.col("total") / F.col("posts")).alias("contribution"))
 
 
+def learn_word_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words with the polarity learned from emoticons, beside the lexicon's: most posts match no lexicon word.
+
+    ``word, n_happy, n_sad, learned_polarity, lexicon_polarity``; the last is the mean of the
+    word's senses, null for words that the lexicon lacks.
+    """
+    senses = read_table(spark, tables_dir, "lexicon").where("not coalesce(is_modifier, false)")
+    known = (senses.select(nfkc_lower(F.col("word")).alias("word"), "polarity")
+             .groupBy("word").agg(F.avg("polarity").alias("lexicon_polarity")))
+    return word_polarity(read_table(spark, tables_dir, "tweets")).join(known, "word", "left")
+
+
+def home_states(scored: DataFrame) -> DataFrame:
+    """``user_id, state, home_posts``: where each author has most posts; on a tie, the first state in byte order."""
+    counts = scored.where("user_id is not null and state is not null").groupBy("user_id", "state").count()
+    most = F.min(F.struct((-F.col("count")).alias("less"), "state"))
+    return counts.groupBy("user_id").agg(most.alias("home")).select(
+        "user_id", "home.state", (-F.col("home.less")).alias("home_posts"))
+
+
+def score_untagged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of posts without a point, placed in the state their author usually posts from.
+
+    ``tweet_id, user_id, state, score, home_posts``; ``home_posts`` is the number of the
+    author's located posts in that state, to judge the guess by.  Posts of authors
+    without a located post are left out.
+    """
+    homes = home_states(located_us_scores(spark, tables_dir, ("user_id",)))
+    untagged = read_table(spark, tables_dir, "tweets").where(~has_point() & has_text()).select("tweet_id", "user_id", "text")
+    # Scored before any shuffle, so that the texts are not moved.
+    scored = (score_texts(untagged, read_table(spark, tables_dir, "lexicon"))
+              .select("tweet_id", "user_id", "score").dropDuplicates(["tweet_id"]))
+    return scored.join(homes, "user_id").select("tweet_id", "user_id", "state", "score", "home_posts")
+
+
 def score_json_files(spark: SparkSession, posts_path: str, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """The scoring job from a folder of JSON-lines files: ``tweet_id, state, score`` per distinct post line.
 
