@@ -8,8 +8,9 @@
    estimate is not clearly too low are confirmed on their full sets.
 3. Where a bucket still holds several components, its members are compared with
    each other, in blocks of bounded size, and only pairs across components go on
-   to be confirmed.  So a large group of copies costs a comparison with its
-   leader each, and yet no link that matters is lost.
+   to be confirmed.  Sets that differ too much in size can't be similar, so members
+   only meet those of their own range of sizes and the next.  A large group of copies thus costs
+   a comparison with its leader each, and yet no link that matters is lost.
 """
 
 from __future__ import annotations
@@ -170,26 +171,36 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, similarity: float)
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= percent * either).select("a", "b")
 
 
-def compare_members(limit: int):
-    """A function for ``mapInPandas``: rows sorted by bucket and block in, pairs across components out."""
+def size_range(size: Column, similarity: float) -> Column:
+    """A number for a set's size, such that sets of at least this similarity differ by one at most."""
+    width = max(-math.log(similarity), 1e-6) * (1 + 1e-9)
+    return F.floor(F.log(size) / width).cast("int")
+
+
+def compare_members(limit: int, similarity: float):
+    """A function for ``mapInPandas``: rows sorted by bucket, range and block in, pairs across components out."""
     def pairs_of(rows: pd.DataFrame) -> pd.DataFrame:
-        doc, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
+        rows = rows.sort_values("n_shingles")
+        doc, component, size = (rows[name].to_numpy() for name in ("doc_id", "component", "n_shingles"))
         bits = np.stack(rows["bits"].to_numpy()).view(np.uint64).reshape(len(rows), BITS, LONGS)
         keys, band = np.stack(rows["keys"].to_numpy()), int(rows["band"].iloc[0])
-        own, leader = rows["own"].to_numpy(), rows["is_leader"].to_numpy()
+        own, leader, upper = (rows[name].to_numpy() for name in ("own", "is_leader", "is_upper"))
         crossing = rows["low"].iloc[0] != rows["high"].iloc[0]
+        # Each row meets the rows after it, up to the largest size that can be similar.
+        ends = np.searchsorted(size, size / similarity * (1 + 1e-9), side="right")
         found = []
         for start in range(0, len(rows), 64):
             some = slice(start, start + 64)
-            candidate = component[some, None] != component[None]
-            candidate &= ~(leader[some, None] | leader[None]) & (doc[some, None] < doc[None])
+            later = slice(start, ends[some][-1])
+            candidate = np.triu(component[some, None] != component[None, later], 1)
+            candidate &= ~(leader[some, None] | leader[None, later]) & ~(upper[some, None] & upper[None, later])
             if crossing:
-                candidate &= own[some, None] != own[None]
+                candidate &= own[some, None] != own[None, later]
             if not candidate.any():
                 continue
-            differing = np.bitwise_or.reduce(bits[some, None] ^ bits[None], axis=2)
-            a, b = np.nonzero(candidate & (np.bitwise_count(differing).sum(axis=2, dtype=np.int64) <= limit))
-            a += start
+            differing = np.bitwise_or.reduce(bits[some, None] ^ bits[None, later], axis=2)
+            close = candidate & (np.bitwise_count(differing).sum(axis=2, dtype=np.int64) <= limit)
+            a, b = start + np.stack(np.nonzero(close))
             met_before = (keys[a, :band] == keys[b, :band]).any(axis=1)
             found.append(np.stack([doc[a[~met_before]], doc[b[~met_before]]], axis=1))
         return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
@@ -200,7 +211,7 @@ def compare_members(limit: int):
             rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
             if rows.empty:
                 continue
-            group = rows[["bucket", "low", "high"]].to_numpy()
+            group = rows[["bucket", "range", "low", "high"]].to_numpy()
             starts = np.append(0, np.flatnonzero((group[1:] != group[:-1]).any(axis=1)) + 1)
             for start, end in zip(starts[:-1], starts[1:], strict=True):
                 yield pairs_of(rows.iloc[start:end])
@@ -218,16 +229,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     others, named by its smallest ``doc_id``, which alone is ``kept``.  A null,
     empty or blank text has no shingles and no links.  ``doc_id`` tells documents
     apart: rows that repeat an id are one document and get the same component,
-    and a row without an id is kept and has no component.
+    and a row without an id is kept and has no component.  ``similarity`` counts in whole percents.
     """
+    similarity = round(similarity, 2)
     limit = most_unequal(similarity)
     signed = saved(signatures(docs, words), "signatures")
     linkable = signed.where("doc_id is not null and set_id is not null")
     classes = saved(linkable.groupBy("set_id").agg(F.min("doc_id").alias("first")), "equal_sets")
     unique = saved(linkable.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-                   .select("doc_id", "keys", "bits").dropDuplicates(["doc_id"]), "distinct_sets")
+                   .select("doc_id", "n_shingles", "keys", "bits").dropDuplicates(["doc_id"]), "distinct_sets")
 
-    met = unique.select("doc_id", F.posexplode("keys").alias("band", "bucket"))
+    met = unique.select("doc_id", size_range(F.col("n_shingles"), similarity).alias("size"),
+                        F.posexplode("keys").alias("band", "bucket"))
     rank = F.struct(F.xxhash64("doc_id", F.col("band") % 2).alias("rank"), F.col("doc_id").alias("leader"))
     buckets = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min(rank)["leader"].alias("leader"))
     members = saved(met.join(buckets.where("members > 1"), "bucket"), "shared_buckets")
@@ -239,18 +252,28 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     links = saved(confirmed(saved(with_leader, "leader_pairs"), docs, words, similarity), "confirmed_links")
 
     found = saved(connected_components(links), "components").withColumnRenamed("node", "doc_id")
-    placed = members.where("members > 2").join(found, "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    several = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("several")).where("several")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    apart = (placed.join(several, "bucket", "left_semi").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("doc_id", "bucket", "band", "component", "own", (F.col("doc_id") == F.col("leader")).alias("is_leader"),
+    # A range holds the sets of its own size number and, as its upper part, those of the next.
+    # Members of a large bucket are dealt to several parts, so that no task gets all of them.
+    parts = F.ceil(F.col("members") / BLOCK).cast("int")
+    placed = (members.where("members > 2").join(found, "doc_id", "left")
+              .withColumns({"component": F.coalesce("component", "doc_id"), "part": F.pmod(F.xxhash64("doc_id"), parts).cast("int"),
+                            "range": F.explode(F.array(F.col("size"), F.col("size") - 1))})
+              .withColumn("is_upper", F.col("size") > F.col("range")))
+    several = (placed.groupBy("bucket", "range").agg(
+        F.max("members").alias("members"), F.count(F.lit(1)).alias("held"),
+        ((F.min("component") != F.max("component")) & ~F.every("is_upper")).alias("several"))
+        .where("several").select("bucket", "range", F.ceil(F.col("held") / BLOCK).cast("int").alias("blocks"),
+                                 F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")))
+    apart = (placed.join(several, ["bucket", "range", "part"])
+             .withColumn("own", F.pmod(F.xxhash64("doc_id", "range"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("doc_id", "bucket", "range", "band", "component", "own", "is_upper",
+                     (F.col("doc_id") == F.col("leader")).alias("is_leader"),
                      F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
              .join(unique, "doc_id"))
-    across = (apart.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-              .mapInPandas(compare_members(limit), "a bigint, b bigint"))
+    block = ["bucket", "range", "low", "high"]
+    across = (apart.repartition(*block).sortWithinPartitions(*block)
+              .mapInPandas(compare_members(limit, similarity), "a bigint, b bigint"))
     more = confirmed(saved(across, "member_pairs"), docs, words, similarity)
     stars = found.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
     found = saved(connected_components(stars.unionByName(more)), "components")

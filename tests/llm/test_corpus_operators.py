@@ -317,6 +317,24 @@ def test_components_equal_exact_ones(spark, monkeypatch):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_texts_of_many_sizes_with_a_shared_passage(spark, monkeypatch):
+    rng = random.Random(18)
+    shared = words(rng, 60)
+    docs = {i: f"{shared} {words(rng, i % 37)}" for i in range(90)}  # from equal to barely alike, all in shared buckets
+    docs |= {100 + i: " ".join(shared.split()[:i]) for i in range(1, 61, 3)}
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    table = spark.createDataFrame([*docs.items()], "doc_id bigint, text string")
+    found = near_duplicates.near_duplicates(table).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == exact_components(docs, 5, 0.8)
+
+
+def test_similar_sizes_are_at_most_one_range_apart(spark):
+    sizes = [(n, math.floor(n / 0.8)) for n in [*range(1, 3000), 4**9, 5**12]]
+    table = spark.createDataFrame(sizes, "a bigint, b bigint")
+    apart = near_duplicates.size_range(F.col("b"), 0.8) - near_duplicates.size_range(F.col("a"), 0.8)
+    assert table.where(~apart.between(0, 1)).count() == 0
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 100), (70, 71)], "a bigint, b bigint")
     found = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
