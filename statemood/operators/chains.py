@@ -39,9 +39,14 @@ def dedupe_draws(draws: DataFrame) -> DataFrame:
     return draws.dropDuplicates(CHAIN + ["iter"])
 
 
-def with_positions(draws: DataFrame, keys: list[str] = CHAIN, order: str = "iter") -> DataFrame:
-    """Attach ``pos`` (1-based within the chain) and the chain length ``n``."""
-    return positions(draws, keys, order)
+def with_positions(draws: DataFrame) -> DataFrame:
+    """Attach ``pos`` (1-based within the chain) and the chain length ``n``, unless the draws have both."""
+    return draws if {"pos", "n"} <= set(draws.columns) else positions(draws, CHAIN, "iter")
+
+
+def saved_positions(draws: DataFrame) -> DataFrame:
+    """The draws with their positions as a saved table, for reports that read them several times."""
+    return draws if {"pos", "n"} <= set(draws.columns) else saved(with_positions(draws), "chain_positions")
 
 
 def pooled_positions(draws: DataFrame) -> DataFrame:
@@ -244,7 +249,7 @@ def _cut_to_shortest(draws: DataFrame) -> DataFrame:
 
 def gelman_rubin(draws: DataFrame, confidence: float = 0.95) -> DataFrame:
     """``fit_id, param, n_chains, n_iter, psrf, psrf_upper`` over chains cut to the shortest."""
-    d = _cut_to_shortest(draws)
+    d = _cut_to_shortest(saved_positions(draws))
     cs = d.groupBy(*CHAIN).agg(F.count(F.lit(1)).alias("len"), F.avg("value").alias("mean"),
                                F.var_samp("value").alias("var"))
     return psrf_from_chain_stats(cs, FIT, confidence)

@@ -143,12 +143,12 @@ def posterior_summary(spark: SparkSession, tables_dir: str, cred_mass: float = 0
 
 def chain_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convergence report: shrink factor, ESS, MCSE, chain count, mean chain HDI limit."""
-    d = _draws(spark, tables_dir)
+    d = chains.saved_positions(_draws(spark, tables_dir))
     counts = d.groupBy(*FIT).agg(F.count_distinct("chain").cast("int").alias("n_chains"),
                                  F.count(F.lit(1)).cast("bigint").alias("n_draws"))
     psrf = chains.gelman_rubin(d).select(*FIT, "psrf")
     m = chains.mcse(d).select(*FIT, "ess", "mcse")
-    hm = _chain_hdis(d).groupBy(*FIT).agg(F.first("hdi_mean").alias("hdi_mean"))
+    hm = _chain_hdis(d.select(*CHAIN, "value")).groupBy(*FIT).agg(F.first("hdi_mean").alias("hdi_mean"))
     return (counts.join(psrf, FIT, "left").join(m, FIT, "left").join(hm, FIT, "left")
             .select(*FIT, "n_chains", "n_draws", "psrf", "ess", "mcse", "hdi_mean"))
 
