@@ -1,10 +1,13 @@
 """Exact top-k search by inner product, as a Voronoi join.
 
-Vectors are grouped by their nearest pivot.  A summary of each cell (its radius
-and the distances of its innermost vectors) bounds the scores that a query can
-reach there from above, and its k-th best score overall from below.  A query
-block goes only to the cells that can still hold one of its best, and each pair
-of a query block and a data block is solved locally.
+Vectors are grouped by their nearest pivot.  A query's scores with a bounded
+sample of all vectors bound its k-th best score from below, and the radius of a
+cell bounds the scores that the query can reach there from above.  So a query goes only to
+the cells that can still hold one of its best.
+
+Large cells are cut into blocks.  A task keeps one block of vectors in memory and
+passes its queries by it, so vectors are shuffled once and only queries are copied:
+one copy for each block in reach, whatever the number of vectors in it.
 """
 
 from __future__ import annotations
@@ -18,7 +21,10 @@ from pyspark.sql import functions as F
 
 from statemood.llm.scratch import saved
 
-BLOCK = "cell int, block int, members array<struct<id:bigint,vector:array<bigint>>>"
+# How many vectors give the lower bounds.
+SAMPLE_ROWS = 4096
+# A table is cut into about this many blocks, unless they would be larger than a task should hold.
+BLOCKS, MOST_BLOCK_ROWS = 128, 2**18
 
 
 def scaled_integers(vector: Column, scale: int = 256) -> Column:
@@ -39,86 +45,110 @@ def matrix(vectors: pd.Series | list, size: int) -> np.ndarray:
 
 
 def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact inner products of the rows; floating point is used where it is exact."""
-    largest = float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0)) * left.shape[1]
-    if largest < 2**53:
-        return (left.astype(np.float64) @ right.T.astype(np.float64)).astype(np.int64)
-    return left @ right.T
+    """Exact inner products of the rows, as whole numbers; floating point is used where it is exact."""
+    largest = left.shape[1]
+    for side in (left, right):
+        largest *= max(float(side.max(initial=0)), -float(side.min(initial=0)))
+    kind = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
+    return left.astype(kind) @ right.T.astype(kind)
 
 
-def assign_cells(pivots: np.ndarray):
-    """A function for ``mapInPandas``: adds each vector's nearest pivot and the distance to it."""
+def rows_in_block(total: int, least: int = 2048) -> int:
+    """How many vectors a block holds: more in larger tables, so that queries are copied to few blocks."""
+    return max(least, min(-(-total // BLOCKS), MOST_BLOCK_ROWS))
+
+
+def unpacked(vectors: pd.Series, kind: np.dtype, size: int) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors), kind).reshape(-1, size)
+
+
+def assign_cells(pivots: np.ndarray, kind: np.dtype):
+    """A function for ``mapInPandas``: packs each vector, and adds its nearest pivot and the distance to it."""
     centres = pivots.astype(np.float64)
     norms = (centres ** 2).sum(axis=1)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            vectors = matrix(rows["vector"], pivots.shape[1]).astype(np.float64)
+            whole = matrix(rows["vector"], pivots.shape[1])
+            vectors = whole.astype(np.float64)
             cell = np.argmin(norms - 2 * vectors @ centres.T, axis=1) if len(rows) else np.zeros(0, int)
-            yield rows.assign(cell=cell.astype(np.int32), distance=np.linalg.norm(vectors - centres[cell], axis=1))
+            yield pd.DataFrame({"id": rows["id"], "vector": [row.tobytes() for row in whole.astype(kind)],
+                                "cell": cell.astype(np.int32), "distance": np.linalg.norm(vectors - centres[cell], axis=1)})
     return assign
 
 
-def cells_in_reach(pivots: np.ndarray, radius: np.ndarray, inner: np.ndarray, blocks: np.ndarray, k: int):
-    """A function for ``mapInPandas``: sends each query block to the data blocks that it needs.
+def blocks_in_reach(pivots: np.ndarray, radius: np.ndarray, blocks: list[np.ndarray], sample: np.ndarray, kind: np.dtype, k: int):
+    """A function for ``mapInPandas``: adds to each query the blocks that it needs, and a score below all that it looks for.
 
-    ``inner`` holds the distances of each cell's ``k + 1`` innermost vectors: one
-    more than asked for, since the query itself may be among them.  They are
-    infinite where a cell has fewer vectors.
+    ``blocks`` holds the numbers of each cell's blocks.  The query itself may be in
+    the sample, so the bound is the sample's best score but ``k``.
     """
     centres = pivots.astype(np.float64)
-    missing = np.isinf(inner)
 
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for members in rows["members"]:
-                queries = matrix([m["vector"] for m in members], pivots.shape[1]).astype(np.float64)
-                norms = np.linalg.norm(queries, axis=1)[:, None]
+    def reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 1024):
+                rows = batch.iloc[at:at + 1024]
+                queries = unpacked(rows["vector"], kind, pivots.shape[1])
+                if len(sample) > k:
+                    below = np.partition(products(queries, sample), -(k + 1), axis=1)[:, -(k + 1)].astype(np.int64) - 1
+                else:
+                    below = np.full(len(queries), np.iinfo(np.int64).min)
+                queries = queries.astype(np.float64)
+                spread = np.linalg.norm(queries, axis=1)[:, None] * radius
                 centre_scores = queries @ centres.T
-                sure = centre_scores[:, :, None] - norms[:, :, None] * np.where(missing, 0, inner)
-                sure = np.where(missing, -np.inf, sure).reshape(len(queries), -1)
-                least = np.sort(sure, axis=1)[:, -(k + 1)] if sure.shape[1] > k else np.full(len(queries), -np.inf)
-                most = centre_scores + norms * radius
-                slack = 1e-9 * (np.abs(centre_scores) + norms * radius) + 1e-6
-                needed = np.flatnonzero((most + slack >= least[:, None]).any(axis=0) & (blocks > 0))
-                cell = np.repeat(needed, blocks[needed])
-                block = np.concatenate([np.arange(n) for n in blocks[needed]]) if len(needed) else needed
-                for part in range(0, len(cell), 100):  # a block is copied for each receiver
-                    to = slice(part, part + 100)
-                    yield pd.DataFrame({"cell": cell[to].astype(np.int32), "block": block[to].astype(np.int32),
-                                        "members": [members] * len(cell[to])})
-    return send
-
-
-def best_in_block(size: int, k: int):
-    """A function for ``mapInPandas``: the best of one data block for each query of one query block."""
+                slack = 1e-9 * (np.abs(centre_scores) + spread) + 1e-6
+                needed = centre_scores + spread + slack >= below[:, None]
+                yield pd.DataFrame({"id": rows["id"], "vector": rows["vector"], "below": below,
+                                    "blocks": [np.concatenate([blocks[cell] for cell in np.flatnonzero(row)]) for row in needed]})
+    return reach
+
+
+def best_of_block(queries: np.ndarray, query_ids: np.ndarray, below: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
+                  k: int) -> np.ndarray:
+    """Rows of (position of the query, id, score) with the ``k`` best of each query that exceed ``below``.  ``ids`` ascend."""
+    best, below = np.zeros((0, 3), np.int64), below.copy()
+    # The first step is short: of many equal vectors, it already finds enough to pass over the rest.
+    steps = [0, *range(256, len(ids), 8192), len(ids)]
+    for start, end in zip(steps, steps[1:], strict=False):
+        scores = products(queries, vectors[start:end])
+        query, at = np.divmod(np.flatnonzero(scores > below.astype(scores.dtype)[:, None]), max(end - start, 1))
+        other = ids[start + at] != query_ids[query]
+        query, at = query[other], at[other]
+        if len(query):
+            best = np.concatenate([best, np.stack([query, ids[start + at], scores[query, at].astype(np.int64)], axis=1)])
+            best = best[np.lexsort((best[:, 1], -best[:, 2], best[:, 0]))]
+            rank = np.arange(len(best)) - np.searchsorted(best[:, 0], best[:, 0])
+            last = best[rank == k - 1]
+            below[last[:, 0]] = last[:, 2]  # later ids lose ties
+            best = best[rank < k]
+    return best
+
+
+def best_in_blocks(size: int, kind: np.dtype, k: int):
+    """A function for ``mapInPandas``: the best of a block for each query sent there.
+
+    Rows come by block, first its vectors in the order of their ids, then its queries.
+    """
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for queries, members in zip(rows["queries"], rows["members"], strict=True):
-                ids = np.array([m["id"] for m in members], np.int64)
-                query_ids = np.array([q["id"] for q in queries], np.int64)
-                scores = products(matrix([q["vector"] for q in queries], size), matrix([m["vector"] for m in members], size))
-                out = []
-                for query, row in zip(query_ids, scores, strict=True):
-                    others = np.flatnonzero(ids != query)
-                    if len(others) > k:
-                        least = np.partition(row[others], -k)[-k]
-                        others = others[row[others] >= least]
-                    best = others[np.lexsort((ids[others], -row[others]))][:k]
-                    out.append(np.stack([np.full(len(best), query), ids[best], row[best]], axis=1))
-                yield pd.DataFrame(np.concatenate(out), columns=["query_id", "vec_id", "score"])
+        block, ids, vectors = None, [], []
+        for batch in batches:
+            for (number, asked), rows in batch.groupby(["block", "asked"]):
+                if number != block:
+                    block, ids, vectors = number, [], []
+                if not asked:
+                    ids.append(rows["id"].to_numpy())
+                    vectors.append(unpacked(rows["vector"], kind, size))
+                    continue
+                ids, vectors = [np.concatenate(ids)], [np.concatenate(vectors)]
+                for at in range(0, len(rows), 512):
+                    some = rows.iloc[at:at + 512]
+                    query_ids = some["id"].to_numpy()
+                    best = best_of_block(unpacked(some["vector"], kind, size), query_ids, some["below"].to_numpy(), vectors[0], ids[0], k)
+                    yield pd.DataFrame({"query_id": query_ids[best[:, 0]], "vec_id": best[:, 1], "score": best[:, 2]})
     return solve
 
 
-def in_blocks(rows: DataFrame, counts: dict[int, int], block_rows: int) -> DataFrame:
-    """Gather the rows of each cell in blocks of about ``block_rows`` rows."""
-    spark = rows.sparkSession
-    sizes = spark.createDataFrame([(cell, -(-n // block_rows)) for cell, n in counts.items()], "cell int, blocks int")
-    return (rows.join(F.broadcast(sizes), "cell")  # a row per pivot
-            .groupBy("cell", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
-            .agg(F.collect_list(F.struct("id", "vector")).alias("members")))
-
-
 def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 64, block_rows: int = 2048) -> DataFrame:
     """The ``k`` best matches of every query among all other rows: ``query_id, rank, vec_id, score``.
 
@@ -126,32 +156,35 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int =
     queries by ``id``.  The score is the exact inner product, and ties go to the
     smaller id.  Rows with a null id or vector take no part; a shorter vector
     counts as if it ended in zeros.  A query with fewer than ``k`` others gets them all.
+    Cells of up to ``block_rows`` rows are never cut.
     """
     spark = vectors.sparkSession
     rows = saved(vectors.where("id is not null and vector is not null").select("id", "vector"), "vectors")
-    size = rows.agg(F.max(F.size("vector"))).first()[0]
+    size, low, high, total = rows.agg(F.max(F.size("vector")), F.min(F.array_min("vector")), F.max(F.array_max("vector")),
+                                      F.count(F.lit(1))).first()
     if not size:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    drawn = rows.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()
-    centres = np.unique(matrix([row["vector"] for row in drawn], size), axis=0)
-    placed = saved(rows.mapInPandas(assign_cells(centres),
-                                    "id bigint, vector array<bigint>, cell int, distance double"), "vector_cells")
-    innermost = Window.partitionBy("cell").orderBy("distance")
-    inner = np.full((len(centres), k + 1), np.inf)
-    for row in (placed.select("cell", "distance", F.row_number().over(innermost).alias("n"))
-                .where(F.col("n") <= k + 1).collect()):
-        inner[row["cell"], row["n"] - 1] = row["distance"]
-    radius, held, asked = np.zeros(len(centres)), {}, {}
-    for row in placed.groupBy("cell").agg(F.max("distance").alias("radius"), F.count(F.lit(1)).alias("n"),
-                                          F.count_if(is_query).alias("queries")).collect():
-        radius[row["cell"]], held[row["cell"]], asked[row["cell"]] = row["radius"], row["n"], row["queries"]
-    blocks = np.array([-(-held.get(cell, 0) // block_rows) for cell in range(len(centres))])
-
-    data = in_blocks(placed, held, block_rows)
-    queries = in_blocks(placed.where(is_query), {c: n for c, n in asked.items() if n}, block_rows)
-    sent = queries.mapInPandas(cells_in_reach(centres, radius, inner, blocks, k), BLOCK)
-    pairs = data.join(sent.withColumnRenamed("members", "queries"), ["cell", "block"]).select("queries", "members")
+    kind = np.result_type(np.min_scalar_type(min(low, -1)), np.min_scalar_type(-max(high, 1) - 1))
+    drawn = rows.orderBy(F.xxhash64("id"), "id").limit(max(pivots, SAMPLE_ROWS)).collect()
+    sample = matrix([row["vector"] for row in drawn], size)
+    centres = np.unique(sample[:pivots], axis=0)
+    placed = saved(rows.mapInPandas(assign_cells(centres, kind), "id bigint, vector binary, cell int, distance double"), "vector_cells")
+
+    block_rows = rows_in_block(total, block_rows)
+    radius, blocks, n_blocks = np.zeros(len(centres)), [np.zeros(0, int)] * len(centres), 0
+    for row in placed.groupBy("cell").agg(F.max("distance").alias("radius"), F.count(F.lit(1)).alias("n")).collect():
+        parts = -(-row["n"] // block_rows)
+        radius[row["cell"]], blocks[row["cell"]] = row["radius"], np.arange(n_blocks, n_blocks + parts)
+        n_blocks += parts
+    numbers = spark.createDataFrame([(cell, own.tolist()) for cell, own in enumerate(blocks)], "cell int, blocks array<int>")
+    own_block = F.get("blocks", F.pmod(F.xxhash64("id"), F.size("blocks")).cast("int"))
+    held = (placed.join(F.broadcast(numbers), "cell")  # a row per pivot
+            .select(own_block.alias("block"), F.lit(False).alias("asked"), "id", "vector", F.lit(0).cast("bigint").alias("below")))
+    asked = (placed.where(is_query).select("id", "vector")
+             .mapInPandas(blocks_in_reach(centres, radius, blocks, sample, kind, k), "id bigint, vector binary, below bigint, blocks array<int>")
+             .select(F.explode("blocks").alias("block"), F.lit(True).alias("asked"), "id", "vector", "below"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.mapInPandas(best_in_block(size, k), "query_id bigint, vec_id bigint, score bigint")
+    return (held.unionByName(asked).repartition(min(n_blocks, -(-total // 2048)), "block").sortWithinPartitions("block", "asked", "id")
+            .mapInPandas(best_in_blocks(size, kind, k), "query_id bigint, vec_id bigint, score bigint")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

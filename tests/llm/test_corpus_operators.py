@@ -11,6 +11,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import sentencepiece
 import zstandard
@@ -276,6 +277,18 @@ def test_matches_equal_brute_force(spark):
     assert vector_search.top_matches(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_copies_of_queries_take_no_more_than_the_vectors():
+    for total in (10**5, 10**6, 10**7, 3 * 10**7):
+        blocks = 64 + total / vector_search.rows_in_block(total)  # each of 64 cells may end in a smaller block
+        assert total / 50 * blocks <= 4 * total
+
+
+def test_best_of_block_among_equal_vectors():
+    vectors = np.array([[-128, 3]] * 600 + [[127, 1]] * 600, np.int8)
+    best = vector_search.best_of_block(vectors[[0, 700]], np.array([0, 700]), np.array([-10**6] * 2), vectors, np.arange(1200), 3)
+    assert best.tolist() == [[0, 1, 16393], [0, 2, 16393], [0, 3, 16393], [1, 600, 16130], [1, 601, 16130], [1, 602, 16130]]
+
+
 def test_zero_queries_find_their_matches_in_small_cells(spark):
     rows = [(i, [i * 10, (i * 7) % 40 - 20]) for i in range(1, 31)] + [(100, [0, 0]), (101, [])]
     vectors = spark.createDataFrame(rows, "id bigint, vector array<bigint>")
