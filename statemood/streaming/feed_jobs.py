@@ -41,13 +41,18 @@ from statemood.sources.feed import classify_lines
 from statemood.sources.tables import SCHEMAS, read_table
 
 WATERMARK_DELAY = "6 hours"
+# How much of the feed's files one micro-batch reads.  Each batch has a fixed cost, so a feed of many small files needs few batches.
+BATCH_BYTES = 256 * 2**20
 
 
-def feed_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1,
+def feed_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None,
                 name: str = "tweet_stream") -> DataFrame:
-    """The feed table, one file or a folder of parts, read as a file stream with its declared schema."""
-    return (spark.readStream.schema(SCHEMAS["tweet_stream"])
-            .option("maxFilesPerTrigger", files_per_batch)
+    """The feed table, one file or a folder of parts, read as a file stream with its declared schema.
+
+    A micro-batch takes ``files_per_batch`` files or, by default, as many as ``BATCH_BYTES`` holds.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(SCHEMAS["tweet_stream"]).option(*limit)
             # A file stream takes a single file only by a pattern.
             .parquet(f"{tables_dir}/{name}.parque[t]"))
 
@@ -115,7 +120,7 @@ def _run_to_end(changes: DataFrame, sink_batch, sink: str) -> None:
 # ------------------------------------------------------------ live posts
 
 def live_posts_stream(spark: SparkSession, tables_dir: str, sink: str | None = None,
-                      files_per_batch: int = 1) -> str:
+                      files_per_batch: int | None = None) -> str:
     """Run the live-post job to the end of the available feed; returns the sink folder."""
     sink = sink or fresh_path(spark, "live_posts")
     places, lexicon = read_table(spark, tables_dir, "places"), read_table(spark, tables_dir, "lexicon")
@@ -158,7 +163,7 @@ def state_totals_table(spark: SparkSession, sink: str) -> DataFrame:
 
 # ------------------------------------------------------------ quarantine
 
-def quarantine_stream(spark: SparkSession, tables_dir: str, path: str, files_per_batch: int = 1):
+def quarantine_stream(spark: SparkSession, tables_dir: str, path: str, files_per_batch: int | None = None):
     """Start appending unparsable lines to a Parquet table at ``path``."""
     classified = classify_lines(feed_stream(spark, tables_dir, files_per_batch))
     bad = classified.where(F.col("kind") == "bad").select("offset", "arrived_at", "line")

@@ -159,6 +159,22 @@ def test_stream_matches_batch_and_is_batch_size_independent(spark, medium):
         assert totals[st].avg_score == pytest.approx(sum(v) / len(v))
 
 
+def _feed_of_small_files(spark, tables_dir):
+    """The tables that streams read, the feed in six files."""
+    from statemood.session import fresh_path
+    folder = fresh_path(spark, "small_files")
+    for name, files in (("tweet_stream", 6), ("places", 1), ("lexicon", 1)):
+        read_table(spark, tables_dir, name).repartition(files).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_small_files_share_a_batch_of_live_posts(spark, small):
+    from statemood.streaming import feed_jobs as fj
+    sink = fj.live_posts_stream(spark, _feed_of_small_files(spark, small))
+    assert [r.batch for r in spark.read.parquet(f"{sink}/state_totals").select("batch").distinct().collect()] == [0]
+    assert {r.tweet_id: (r.created_at, r.state, r.score) for r in fj.live_posts_table(spark, sink).collect()} == _brute_live(spark, small)
+
+
 def test_stream_with_a_lexicon_too_large_for_the_plan(spark, small):
     """60,000 made-up words beside the lexicon change no score, but make scoring a join."""
     from statemood.session import fresh_path
