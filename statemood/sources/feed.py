@@ -10,6 +10,8 @@ optional field of an unexpected kind is null without making its post bad.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,20 +50,37 @@ def record_field(record: Column, name: str) -> Column:
     return F.when(kind.rlike(f"^({kinds})$"), F.try_variant_get(record, f"$.r.{path}", target))
 
 
-def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parse every line; adds ``kind`` ('post', 'delete', 'limit', 'bad') and record fields."""
+# The fields that tell of what kind a line is.
+KIND_FIELDS = ("id", "created_at", "delete", "limit")
+
+
+def _with_record(lines: DataFrame, line_col: str, names: Iterable[str]) -> DataFrame:
+    """Parse every line; adds the struct ``_f`` of the named record fields."""
     # Inside the lambda the record is a value, so a line is parsed once for all fields.
     fields = F.transform(F.array(whole_json(F.col(line_col))),
-                         lambda record: F.struct(*[record_field(record, name).alias(name) for name in RECORD_SCHEMA]))
-    parsed = lines.withColumn("_f", F.explode(fields))
-    r = F.col("_f")
-    kind = (F.when(r["id"].isNotNull() & r["created_at"].isNotNull(), F.lit("post"))
+                         lambda record: F.struct(*[record_field(record, name).alias(name) for name in names]))
+    return lines.withColumn("_f", F.explode(fields))
+
+
+def _kind(r: Column) -> Column:
+    return (F.when(r["id"].isNotNull() & r["created_at"].isNotNull(), F.lit("post"))
             .when(r["delete"].isNotNull(), F.lit("delete"))
             .when(r["limit"].isNotNull(), F.lit("limit"))
             .otherwise(F.lit("bad")))
+
+
+def bad_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """The lines that :func:`classify_lines` calls bad, found without reading the other fields of their records."""
+    return _with_record(lines, line_col, KIND_FIELDS).where(_kind(F.col("_f")) == "bad").select(*lines.columns)
+
+
+def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Parse every line; adds ``kind`` ('post', 'delete', 'limit', 'bad') and record fields."""
+    parsed = _with_record(lines, line_col, RECORD_SCHEMA)
+    r = F.col("_f")
     has_pt = r["lon"].isNotNull() & r["lat"].isNotNull() & r["beyond_point"].isNull()
     return parsed.select(
-        *lines.columns, kind.alias("kind"),
+        *lines.columns, _kind(r).alias("kind"),
         r["id"].alias("tweet_id"), r["user_id"].alias("user_id"),
         parse_created_at(r["created_at"]).alias("created_at"),
         r["text"].alias("text"),

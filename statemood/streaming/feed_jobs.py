@@ -37,7 +37,7 @@ from statemood.operators.geo import nearest_place
 from statemood.operators.posts import has_text
 from statemood.operators.sentiment import score_texts
 from statemood.session import fresh_path, written
-from statemood.sources.feed import classify_lines
+from statemood.sources.feed import bad_lines, classify_lines
 from statemood.sources.tables import SCHEMAS, read_table
 
 WATERMARK_DELAY = "6 hours"
@@ -165,8 +165,7 @@ def state_totals_table(spark: SparkSession, sink: str) -> DataFrame:
 
 def quarantine_stream(spark: SparkSession, tables_dir: str, path: str, files_per_batch: int | None = None):
     """Start appending unparsable lines to a Parquet table at ``path``."""
-    classified = classify_lines(feed_stream(spark, tables_dir, files_per_batch))
-    bad = classified.where(F.col("kind") == "bad").select("offset", "arrived_at", "line")
+    bad = bad_lines(feed_stream(spark, tables_dir, files_per_batch)).select("offset", "arrived_at", "line")
     return (bad.writeStream.format("parquet").option("path", path)
             .option("checkpointLocation", f"{path}/_checkpoint").outputMode("append")
             .trigger(availableNow=True).start())

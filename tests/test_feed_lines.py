@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from statemood.plans import feed as feed_jobs
 from statemood.plans import tweets
 from statemood.session import fresh_path
-from statemood.sources.feed import classify_lines
+from statemood.sources.feed import bad_lines, classify_lines
 
 POST = {"created_at": "Sun Mar 01 01:19:24 +0000 2026", "id": 7, "text": "so happy \n é", "lang": "en",
         "user": {"id": 70}, "coordinates": {"type": "Point", "coordinates": [-100.5, 40]}}
@@ -65,6 +65,12 @@ def test_every_line_has_its_kind(spark, folder):
     assert all(fields[i][3:5] == (None, None) for i in (4, 5))
 
 
+def test_bad_lines_are_found_by_the_fields_that_tell_the_kind(spark, folder):
+    bad = bad_lines(spark.read.parquet(f"{folder}/tweet_stream.parquet"))
+    assert sorted(r["offset"] for r in bad.collect()) == numbers("bad")
+    assert "$.r.coordinates" not in bad._jdf.queryExecution().toString()
+
+
 def test_batch_and_stream_agree(spark, folder):
     assert sorted(r["offset"] for r in feed_jobs.ingest_tweet_lines(spark, folder).collect()) == numbers("post")
     assert sorted(r["offset"] for r in feed_jobs.stream_quarantine(spark, folder).collect()) == numbers("bad")
