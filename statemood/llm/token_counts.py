@@ -18,9 +18,11 @@ there.  With it, truncation and budget questions need no further encoding.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import accumulate, batched, chain, pairwise
+from operator import sub
 
 import numpy as np
 import pandas as pd
@@ -34,7 +36,7 @@ CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
 def changes(counts: list[int]) -> bytes:
-    return bytes([(after - before) & 255 for before, after in pairwise(counts)])
+    return array("b", map(sub, counts[1:], counts)).tobytes()
 
 
 class Pieces:
@@ -94,12 +96,12 @@ class PrefixCounter:
     def learn(self, words: set[str]) -> None:
         """Count all prefixes of new words; the words come without the space before them."""
         short = [word for word in words if len(word) <= LONG_WORD]
-        parts = list({word[:end] for word in short for end in range(1, len(word) + 1)})
-        counts = {"": 1}  # the space alone
-        for some in batched(parts, 20_000):
+        parts = set(chain.from_iterable(map(accumulate, short)))
+        counts = {}
+        for some in batched(parts, 500):  # few lists at a time, or Python searches them all for garbage
             counts.update(zip(some, map(len, self.model.encode(list(some), num_threads=1)), strict=True))
         for word in short:
-            self.words[word] = changes([0, *[counts[word[:end]] for end in range(len(word) + 1)]])
+            self.words[word] = changes([0, 1, *map(counts.__getitem__, accumulate(word))])
         for word in words.difference(short):
             self.words[word] = changes(self.pieces.prefix_counts(SPACE + word))
 
