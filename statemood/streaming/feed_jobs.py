@@ -191,7 +191,7 @@ def _exclusive_prefix_max(df: DataFrame, order: str, value: str, buckets: int =
 
 
 def windowed_sentiment_stream(spark: SparkSession, tables_dir: str, sink: str | None = None,
-                              files_per_batch: int = 1, delay: str = WATERMARK_DELAY) -> str:
+                              files_per_batch: int | None = None, delay: str = WATERMARK_DELAY) -> str:
     """Hourly (window, state) counts and means with late posts dropped; returns the sink.
 
     Under the sink, ``windows`` holds what each batch added, ``emitted`` every

@@ -65,10 +65,12 @@ def test_every_line_has_its_kind(spark, folder):
     assert all(fields[i][3:5] == (None, None) for i in (4, 5))
 
 
-def test_bad_lines_are_found_by_the_fields_that_tell_the_kind(spark, folder):
+def test_bad_lines_are_found_by_the_fields_that_tell_the_kind(spark, folder, capsys):
     bad = bad_lines(spark.read.parquet(f"{folder}/tweet_stream.parquet"))
     assert sorted(r["offset"] for r in bad.collect()) == numbers("bad")
-    assert "$.r.coordinates" not in bad._jdf.queryExecution().toString()
+    bad.explain()
+    plan = capsys.readouterr().out
+    assert "$.r.created_at" in plan and "$.r.coordinates" not in plan
 
 
 def test_batch_and_stream_agree(spark, folder):

@@ -237,6 +237,14 @@ def test_windowed_matches_per_line_rule(spark, medium):
             assert got[k].avg_score == pytest.approx(sum(v) / len(v))
 
 
+def test_small_files_share_a_batch_of_windows(spark, small):
+    from statemood.streaming import feed_jobs as fj
+    sink = fj.windowed_sentiment_stream(spark, _feed_of_small_files(spark, small))
+    assert [r.batch for r in spark.read.parquet(f"{sink}/max_seen").select("batch").distinct().collect()] == [0]
+    want = {(r.window_start, r.state): r.n for r in feed_jobs.windowed_state_sentiment(spark, small).collect()}
+    assert {(r.window_start, r.state): r.n for r in fj.windows_table(spark, sink).collect()} == want
+
+
 def test_windows_are_emitted_once_and_late_posts_counted(spark, small):
     from statemood.streaming import feed_jobs as fj
     src, stream = _split_feed(spark, small, 3)
